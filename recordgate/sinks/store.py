@@ -1,26 +1,26 @@
 """Dataset store: create, append, replace and read labelled datasets.
 
-A dataset is a folder of Parquet files under the shared store folder
-(see :mod:`recordgate.session`):
+A dataset version is a list of *parts*: folders of Parquet files written by
+one job each.  A small catalogue table (``<store>/datasets/_catalogue``)
+holds one row per part::
 
-``<store>/datasets/<dataset_id>/v<version>/_write=<write id>/part-*.parquet``
+    dataset_id, dataset_name, workspace_id, version, path, written_at
 
 * :meth:`DatasetStore.create` makes a dataset under a fresh UUID -- the
   same name twice gives two datasets;
-* :meth:`DatasetStore.append` adds files to the current version and
+* :meth:`DatasetStore.append` adds a part to the current version and
   returns a receipt: the files the write produced with their record counts;
-* :meth:`DatasetStore.replace` writes a whole new version (used by updates,
-  because Parquet files cannot be changed in place and overwriting a folder
-  a plan still reads would destroy its input);
-* :meth:`DatasetStore.read` reads the current version.
-
-The catalogue of datasets is itself a small Parquet table
-(``<store>/datasets/_catalogue``) with one row per created version; the
-current version of a dataset is its highest one.  One writer per dataset
-is assumed.
-
-Label filtering done by readers of this store is a convenience, not a
-security boundary: anyone who can read the files can read every record.
+* :meth:`DatasetStore.replace` starts a new version with one part (used by
+  updates: Parquet files cannot change in place, and overwriting a folder
+  that the same plan reads would destroy its input);
+* :meth:`DatasetStore.append_many` / :meth:`create_many` write records of
+  many datasets in one job, partitioned by ``dataset_id``; the catalogue
+  rows are computed by Spark from the ids present, so no per-dataset loop
+  runs on the driver.
+
+One writer per dataset is assumed.  Label filtering done by readers of
+this store is a convenience, not a security boundary: anyone who can read
+the files can read every record.
 """
 
 from __future__ import annotations
@@ -34,8 +34,6 @@ from pyspark.sql import types as T
 
 from recordgate.session import ensure_store_dir, run_folder
 
-WRITE_COLUMN = "_write"
-
 CATALOGUE_SCHEMA = T.StructType(
     [
         T.StructField("dataset_id", T.StringType(), False),
@@ -43,7 +41,7 @@ CATALOGUE_SCHEMA = T.StructType(
         T.StructField("workspace_id", T.StringType(), True),
         T.StructField("version", T.LongType(), False),
         T.StructField("path", T.StringType(), False),
-        T.StructField("created_at", T.TimestampNTZType(), False),
+        T.StructField("written_at", T.TimestampNTZType(), False),
     ]
 )
 
@@ -58,96 +56,150 @@ def write_table(spark: SparkSession, df: DataFrame, job: str, fmt: str = "parque
     return spark.read.format(fmt).load(path)
 
 
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def receipt_of(spark: SparkSession, path: str) -> DataFrame:
+    """(dataset_id, partition, n_records): the files under one write folder."""
+    written = spark.read.parquet(path)
+    ds = F.col("dataset_id") if "dataset_id" in written.columns else F.lit(None).cast("string")
+    return written.groupBy(ds.alias("dataset_id"), F.col("_metadata.file_name").alias("partition")).agg(
+        F.count(F.lit(1)).alias("n_records")
+    )
+
+
 class DatasetStore:
-    """Datasets kept as Parquet folders under one root."""
+    """Datasets kept as Parquet part folders under one root."""
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = (root or ensure_store_dir(spark) + "/datasets").rstrip("/")
+        self.last_write_path: str | None = None
 
     @property
     def catalogue_path(self) -> str:
         return f"{self.root}/_catalogue"
 
-    def catalogue(self) -> DataFrame:
-        """All datasets with their current version and path."""
+    def _parts(self) -> DataFrame:
         try:
-            rows = self.spark.read.schema(CATALOGUE_SCHEMA).parquet(self.catalogue_path)
+            return self.spark.read.schema(CATALOGUE_SCHEMA).parquet(self.catalogue_path)
         except Exception:
             return self.spark.createDataFrame([], CATALOGUE_SCHEMA)
-        latest = rows.groupBy("dataset_id").agg(F.max_by(F.struct(*rows.columns), "version").alias("r"))
-        return latest.select("r.*")
 
-    def _register(self, dataset_id: str, name: str | None, workspace_id: str | None, version: int, path: str) -> None:
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame([(dataset_id, name, workspace_id, version, path, now)], CATALOGUE_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(self.catalogue_path)
+    def current_parts(self) -> DataFrame:
+        """Parts of every dataset's current (highest) version."""
+        parts = self._parts()
+        latest = parts.groupBy("dataset_id").agg(F.max("version").alias("version"))
+        return parts.join(latest, ["dataset_id", "version"])
+
+    def catalogue(self) -> DataFrame:
+        """One row per dataset: id, name, workspace, current version, parts."""
+        return self.current_parts().groupBy("dataset_id", "version").agg(
+            F.first("dataset_name", ignorenulls=True).alias("dataset_name"),
+            F.first("workspace_id", ignorenulls=True).alias("workspace_id"),
+            F.count(F.lit(1)).alias("parts"),
+        )
+
+    def _register(self, rows: DataFrame) -> None:
+        rows.select(*[F.col(f.name).cast(f.dataType) for f in CATALOGUE_SCHEMA.fields]).coalesce(1).write.mode(
+            "append"
+        ).parquet(self.catalogue_path)
+
+    def _register_one(self, dataset_id: str, name: str | None, workspace_id: str | None, version: int, path: str):
+        self._register(self.spark.createDataFrame([(dataset_id, name, workspace_id, version, path, _now())], CATALOGUE_SCHEMA))
 
     def _current(self, dataset_id: str):
-        found = self.catalogue().where(F.col("dataset_id") == dataset_id).select("version", "path", "dataset_name", "workspace_id").collect()
-        return found[0] if found else None
+        rows = self.current_parts().where(F.col("dataset_id") == dataset_id).collect()
+        return rows
 
     def exists(self, dataset_id: str) -> bool:
-        return self._current(dataset_id) is not None
+        return bool(self._current(dataset_id))
 
-    def _write(self, df: DataFrame, path: str, batch_size: int | None) -> str:
-        write_id = uuid.uuid4().hex
-        writer = df.withColumn(WRITE_COLUMN, F.lit(write_id)).write.mode("append").partitionBy(WRITE_COLUMN)
+    def _write(self, df: DataFrame, job: str, batch_size: int | None = None, partition_by: str | None = None) -> str:
+        path = run_folder(self.spark, job)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
         if batch_size:
             writer = writer.option("maxRecordsPerFile", int(batch_size))
         writer.parquet(path)
-        return write_id
+        self.last_write_path = path
+        return path
 
     def create(self, df: DataFrame, name: str, workspace_id: str | None = None, batch_size: int | None = None) -> str:
         """Write ``df`` as a new dataset; returns its fresh id."""
         dataset_id = str(uuid.uuid4())
-        path = f"{self.root}/{dataset_id}/v1"
-        self._write(df, path, batch_size)
-        self._register(dataset_id, name, workspace_id, 1, path)
+        path = self._write(df, "datasets-parts", batch_size)
+        self._register_one(dataset_id, name, workspace_id, 1, path)
         return dataset_id
 
-    def register_empty(self, dataset_id: str, name: str | None = None, workspace_id: str | None = None) -> None:
-        """Enter an existing dataset id (for example from an upstream catalogue) so that appends may target it."""
-        if not self.exists(dataset_id):
-            self._register(dataset_id, name, workspace_id, 1, f"{self.root}/{dataset_id}/v1")
-
     def append(self, df: DataFrame, dataset_id: str, batch_size: int | None = None) -> DataFrame:
         """Append records to an existing dataset; returns the write receipt."""
         current = self._current(dataset_id)
-        if current is None:
+        if not current:
             raise KeyError(f"unknown dataset {dataset_id}")
-        write_id = self._write(df, current["path"], batch_size)
-        return self.receipt(dataset_id, write_id)
-
-    def receipt(self, dataset_id: str, write_id: str) -> DataFrame:
-        """(partition, n_records): files produced by one write, with record counts."""
-        path = self._current(dataset_id)["path"]
-        written = self.spark.read.parquet(path).where(F.col(WRITE_COLUMN) == write_id)
-        return written.groupBy(F.col("_metadata.file_name").alias("partition")).agg(
-            F.count(F.lit(1)).alias("n_records")
-        )
+        path = self._write(df, "datasets-parts", batch_size)
+        self._register_one(dataset_id, current[0]["dataset_name"], current[0]["workspace_id"], current[0]["version"], path)
+        return receipt_of(self.spark, path).drop("dataset_id")
 
     def replace(self, df: DataFrame, dataset_id: str) -> int:
         """Write ``df`` as the dataset's next version; returns the version number."""
         current = self._current(dataset_id)
-        version = 1 if current is None else int(current["version"]) + 1
-        path = f"{self.root}/{dataset_id}/v{version}"
-        self._write(df, path, None)
-        name = None if current is None else current["dataset_name"]
-        workspace = None if current is None else current["workspace_id"]
-        self._register(dataset_id, name, workspace, version, path)
+        version = 1 if not current else int(current[0]["version"]) + 1
+        name = current[0]["dataset_name"] if current else None
+        workspace = current[0]["workspace_id"] if current else None
+        path = self._write(df, "datasets-parts")
+        self._register_one(dataset_id, name, workspace, version, path)
         return version
 
     def read(self, dataset_id: str) -> DataFrame:
-        current = self._current(dataset_id)
-        if current is None:
+        parts = self._current(dataset_id)
+        if not parts:
             raise KeyError(f"unknown dataset {dataset_id}")
-        return self.spark.read.parquet(current["path"]).drop(WRITE_COLUMN)
-
-    def read_many(self, dataset_ids: list[str]) -> DataFrame:
-        """Union of several datasets' current versions, each with its ``dataset_id``."""
-        frames = [self.read(d).withColumn("dataset_id", F.lit(d)) for d in dataset_ids]
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
-        return out
+        return self.spark.read.option("mergeSchema", "true").parquet(*[p["path"] for p in parts])
+
+    def append_many(self, df: DataFrame, names: DataFrame | None = None, batch_size: int | None = None) -> DataFrame:
+        """Write records of many datasets (column ``dataset_id``) in one job.
+
+        Each dataset present gets one new part in its current version (or
+        version 1 when the store does not know it yet).  ``names`` may give
+        ``(dataset_id, dataset_name, workspace_id)`` for datasets new to the
+        store.  Returns the receipt ``(dataset_id, partition, n_records)``.
+        """
+        path = self._write(df, "datasets-parts", batch_size, partition_by="dataset_id")
+        receipt = receipt_of(self.spark, path)
+        present = receipt.select("dataset_id").distinct()
+        known = self.catalogue().select("dataset_id", "dataset_name", "workspace_id", "version")
+        rows = present.join(known, "dataset_id", "left")
+        if names is not None:
+            given = names.select(
+                "dataset_id", F.col("dataset_name").alias("_name"), F.col("workspace_id").alias("_ws")
+            )
+            rows = rows.join(given, "dataset_id", "left").select(
+                "dataset_id",
+                F.coalesce("dataset_name", "_name").alias("dataset_name"),
+                F.coalesce("workspace_id", "_ws").alias("workspace_id"),
+                "version",
+            )
+        self._register(
+            rows.select(
+                "dataset_id",
+                "dataset_name",
+                "workspace_id",
+                F.coalesce("version", F.lit(1)).alias("version"),
+                F.concat(F.lit(path + "/dataset_id="), F.col("dataset_id")).alias("path"),
+                F.lit(_now()).alias("written_at"),
+            )
+        )
+        return receipt
+
+    def read_last_write(self) -> DataFrame:
+        """Everything the last write of this store object produced (with ``dataset_id``)."""
+        if self.last_write_path is None:
+            raise ValueError("nothing written yet")
+        return self.spark.read.parquet(self.last_write_path)
+
+    def create_many(self, df: DataFrame, names: DataFrame, batch_size: int | None = None) -> DataFrame:
+        """Like :meth:`append_many` for datasets the caller has just given fresh ids."""
+        return self.append_many(df, names, batch_size)
