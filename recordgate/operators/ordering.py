@@ -42,3 +42,24 @@ def prefix_max_before(
     within = ranged.withColumn("_local", F.max(value_col).over(local))
     joined = within.join(bounded_broadcast(carry), "_range", "left")
     return joined.withColumn(out_col, F.greatest("_carry", "_local")).drop("_range", "_carry", "_local")
+
+
+def global_row_number(df: DataFrame, order_col: str, out_col: str = "row_no", ranges: int | None = None) -> DataFrame:
+    """Add ``out_col``: 1-based position of each row in ``order_col`` order.
+
+    ``order_col`` must be unique.  Each range numbers its rows locally; the
+    count of rows in all earlier ranges is added from a one-row-per-range table.
+    """
+    n = ranges or _ranges(df)
+    ranged = df.repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    carry = sizes.select(
+        "_range",
+        F.coalesce(
+            F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_before"),
+    )
+    local = Window.partitionBy("_range").orderBy(order_col)
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    joined = numbered.join(bounded_broadcast(carry), "_range", "left")
+    return joined.withColumn(out_col, (F.col("_before") + F.col("_local")).cast("bigint")).drop("_range", "_before", "_local")
