@@ -27,8 +27,8 @@ def apply_dataset_label_settings(spark: SparkSession, folder: str) -> DataFrame:
     ``(record_id, dataset_id, kept, label)`` for every input record.
     """
     catalogue = T.datasets(spark, folder)
-    credits = T.film_credits(spark, folder)
-    pets = T.pet_records(spark, folder)
+    credits = T.film_credits(spark, folder, spread_rows=True)
+    pets = T.pet_records(spark, folder, spread_rows=True)
     credit_out = label_from_catalogue(credits, catalogue, value_map(T.CREDIT_USER_FIELDS))
     pet_out = label_from_catalogue(pets, catalogue, value_map(T.PET_USER_FIELDS))
     both = credit_out.unionByName(pet_out, allowMissingColumns=True)
