@@ -82,3 +82,42 @@ def test_records_round_trip(spark, odd):
     back = R.records_to_table(R.scan_as_records(pets, pets.columns).withColumnRenamed("value", "json"), pets.columns)
     assert back.select(*pets.columns).exceptAll(pets).count() == 0
     assert pets.exceptAll(back.select(*pets.columns)).count() == 0
+
+
+def test_sql_query_and_search_page_agree(spark, odd):
+    from recordgate.operators import search as S
+    from recordgate.plans import search
+
+    credits = T.film_credits(spark, odd)
+    dataset_id = credits.where("dataset_id is not null").first().dataset_id
+    reader = ["pa4242001"]
+    rows = search.sql_query(
+        spark,
+        credits,
+        dataset_id,
+        f"""SELECT * FROM "{dataset_id}" WHERE "actor_code" = 'pa4242001'""",
+        reader,
+        limit=None,
+        include_internal_fields=True,
+    )
+    index = S.postings(credits, S.INDEXED_CREDIT_FIELDS)
+    hits = search.search_page(credits.where(F.col("dataset_id") == dataset_id), index, "PA4242001", reader, limit=10**6)
+    assert rows.count() > 0
+    assert rows.select("record_id").subtract(hits.select("record_id")).count() == 0
+    page = search.sql_query(spark, credits, dataset_id, f'SELECT * FROM "{dataset_id}"', reader, limit=5, offset=2)
+    assert page.count() == 5 and "record_id" not in page.columns
+    with pytest.raises(Exception):
+        search.sql_query(spark, credits, dataset_id, f'SELECT * FROM "{dataset_id}" wher "x"=1', reader)
+
+
+def test_pandas_batches_see_every_record_once(spark, odd):
+    credits = T.film_credits(spark, odd).select("record_id")
+
+    def size(batch):
+        import pandas as pd
+
+        return pd.DataFrame({"rows": [len(batch)]})
+
+    sizes = R.scan_pandas_batches(credits, size, "rows long", batch_size=500).collect()
+    assert sum(r.rows for r in sizes) == credits.count()
+    assert max(r.rows for r in sizes) <= 500
