@@ -63,3 +63,42 @@ def global_row_number(df: DataFrame, order_col: str, out_col: str = "row_no", ra
     numbered = ranged.withColumn("_local", F.row_number().over(local))
     joined = numbered.join(bounded_broadcast(carry), "_range", "left")
     return joined.withColumn(out_col, (F.col("_before") + F.col("_local")).cast("bigint")).drop("_range", "_before", "_local")
+
+
+def previous_in_group(
+    df: DataFrame,
+    group_col: str,
+    order_cols: list[str],
+    value_col: str,
+    out_col: str = "previous",
+    first_col: str = "is_first",
+    ranges: int | None = None,
+) -> DataFrame:
+    """Add ``out_col`` (the previous row's ``value_col`` within its group, in
+    ``order_cols`` order) and ``first_col`` (true for a group's first row).
+
+    Rows are range-partitioned on ``(group, order...)``, so one large group
+    spreads over several ranges instead of one task; a row that starts a
+    range takes its predecessor from the last row of the range before, when
+    that row belongs to the same group.  ``(group, order...)`` must be unique.
+    """
+    n = ranges or _ranges(df)
+    keys = [group_col, *order_cols]
+    ranged = df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    last = ranged.groupBy("_range").agg(
+        F.max_by(F.struct(F.col(group_col).alias("_g"), F.col(value_col).alias("_v")), F.struct(*keys)).alias("_last")
+    )
+    carry = last.select(
+        "_range", F.lag("_last").over(Window.orderBy("_range")).alias("_carry")
+    )
+    local = Window.partitionBy("_range", group_col).orderBy(*order_cols)
+    numbered = ranged.withColumn("_local_prev", F.lag(value_col).over(local)).withColumn(
+        "_local_n", F.row_number().over(local)
+    )
+    joined = numbered.join(bounded_broadcast(carry), "_range", "left")
+    continues = (F.col("_local_n") == 1) & F.col("_carry").isNotNull() & (F.col("_carry._g") == F.col(group_col))
+    return (
+        joined.withColumn(out_col, F.when(continues, F.col("_carry._v")).otherwise(F.col("_local_prev")))
+        .withColumn(first_col, (F.col("_local_n") == 1) & ~F.coalesce(continues, F.lit(False)))
+        .drop("_range", "_local_prev", "_local_n", "_carry")
+    )
