@@ -102,3 +102,55 @@ def previous_in_group(
         .withColumn(first_col, (F.col("_local_n") == 1) & ~F.coalesce(continues, F.lit(False)))
         .drop("_range", "_local_prev", "_local_n", "_carry")
     )
+
+
+def last_value_in_group(
+    df: DataFrame, group_col: str, order_cols: list[str], value_col: str, out_col: str, ranges: int | None = None
+) -> DataFrame:
+    """Add ``out_col``: the last non-null ``value_col`` at or before each row
+    within its group, in ``order_cols`` order (``(group, order...)`` unique).
+
+    Each range fills forward locally; a group continuing from earlier ranges
+    takes the carry from a one-row-per-range table, so a group holding most
+    rows is still filled by many tasks.
+    """
+    n = ranges or _ranges(df)
+    keys = [group_col, *order_cols]
+    ranged = df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    last_group = ranged.groupBy("_range").agg(F.max_by(F.col(group_col), F.struct(*keys)).alias("_g"))
+    last_value = (
+        ranged.where(F.col(value_col).isNotNull())
+        .groupBy("_range")
+        .agg(F.max_by(F.struct(F.col(group_col).alias("_vg"), F.col(value_col).alias("_v")), F.struct(*keys)).alias("_lv"))
+    )
+    summary = last_group.join(last_value, "_range", "left").select(
+        "_range", "_g", F.when(F.col("_lv._vg") == F.col("_g"), F.col("_lv._v")).alias("_s")
+    )
+    running = Window.partitionBy("_g").orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    carry = summary.select(
+        (F.col("_range") + 1).alias("_range"),
+        F.col("_g").alias("_cg"),
+        F.last("_s", ignorenulls=True).over(running).alias("_cv"),
+    )
+    local = Window.partitionBy("_range", group_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    filled = ranged.withColumn("_local", F.last(value_col, ignorenulls=True).over(local))
+    joined = filled.join(bounded_broadcast(carry), "_range", "left")
+    value = F.coalesce(F.col("_local"), F.when(F.col("_cg") == F.col(group_col), F.col("_cv")))
+    return joined.withColumn(out_col, value).drop("_range", "_local", "_cg", "_cv")
+
+
+def sessions(
+    events: DataFrame, group_col: str, time_col: str, tiebreak_col: str, gap_minutes: int, ranges: int | None = None
+) -> DataFrame:
+    """(group, session_start, session_end, events): events split where the gap
+    to the previous event of the group is ``gap_minutes`` or more; the end is
+    the last event plus the gap.  No group is gathered into one task."""
+    with_prev = previous_in_group(events, group_col, [time_col, tiebreak_col], time_col, "_prev_t", "_first", ranges)
+    gap = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(gap_minutes), F.lit(0))
+    starts = with_prev.withColumn(
+        "_start", F.when(F.col("_prev_t").isNull() | (F.col(time_col) >= F.col("_prev_t") + gap), F.col(time_col))
+    )
+    filled = last_value_in_group(starts, group_col, [time_col, tiebreak_col], "_start", "session_start", ranges)
+    return filled.groupBy(group_col, "session_start").agg(
+        (F.max(time_col) + gap).alias("session_end"), F.count(F.lit(1)).alias("events")
+    )

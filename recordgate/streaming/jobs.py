@@ -18,6 +18,7 @@ from recordgate.operators import access as A
 from recordgate.operators import changes as C
 from recordgate.operators import search as S
 from recordgate.operators import uploads as U
+from recordgate.operators.ordering import sessions
 from recordgate.session import run_folder
 from recordgate.sources import tables as T
 from recordgate.streaming.runner import file_stream, read_batches, run_batches
@@ -62,25 +63,25 @@ def stream_request_bursts(spark: SparkSession, folder: str, state: str | None =
     )
 
 
-def stream_principal_sessions(spark: SparkSession, folder: str, state: str | None = None, gap: str = "30 minutes") -> DataFrame:
-    """Each principal's requests grouped into sessions split by ``gap`` of silence.
+def stream_principal_sessions(spark: SparkSession, folder: str, state: str | None = None, gap_minutes: int = 30) -> DataFrame:
+    """Each principal's requests grouped into sessions split by ``gap_minutes`` of silence.
 
-    Batches store the request times; sessions are formed over all stored
-    times, so a late request that bridges two sessions merges them.
+    Batches store the requests; sessions are formed over all stored requests,
+    so a late request that bridges two sessions merges them.  Sessions are
+    cut with range-partitioned running values, so a principal sending a
+    large share of all requests is not sorted in one task.
     """
     output, checkpoint = _state(spark, "stream-principal-sessions", state)
 
     def batch(df: DataFrame, _: int) -> DataFrame:
-        return df.select("principal_id", "requested_at")
+        return df.select("principal_id", "requested_at", "request_id")
 
     run_batches(file_stream(spark, folder, "query_requests"), batch, output, checkpoint)
-    events = read_batches(spark, output, "principal_id bigint, requested_at timestamp_ntz")
-    s = F.session_window("requested_at", gap)
-    return events.groupBy("principal_id", s.alias("s")).agg(F.count(F.lit(1)).alias("requests")).select(
-        "principal_id",
-        F.col("s.start").alias("session_start"),
-        F.col("s.end").alias("session_end"),
-        F.col("requests").cast("bigint").alias("requests"),
+    events = read_batches(spark, output, "principal_id bigint, requested_at timestamp_ntz, request_id bigint")
+    events = events.dropDuplicates(["request_id"]).select("principal_id", "requested_at", "request_id")
+    cut = sessions(events, "principal_id", "requested_at", "request_id", gap_minutes)
+    return cut.select(
+        "principal_id", "session_start", "session_end", F.col("events").cast("bigint").alias("requests")
     )
 
 

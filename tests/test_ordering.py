@@ -34,3 +34,23 @@ def test_prefix_max_and_row_number(spark):
     )
     numbered = global_row_number(df, "key", "n", ranges=8)
     assert [r.n for r in numbered.orderBy("key").collect()] == list(range(1, 3001))
+
+
+def test_last_value_and_sessions(spark):
+    from recordgate.operators.ordering import last_value_in_group, sessions
+
+    df = _rows(spark).withColumn("mark", F.when(F.col("seq") % 37 == 0, F.col("seq")))
+    got = last_value_in_group(df, "grp", ["seq"], "mark", "filled", ranges=8)
+    w = Window.partitionBy("grp").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.withColumn("filled", F.last("mark", ignorenulls=True).over(w))
+    cols = ["grp", "seq", "filled"]
+    assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
+
+    # Made-up event times: a busy principal and a quiet one.
+    times = spark.createDataFrame(
+        [(1 if i % 5 else 2, i, i * 17 % 3000) for i in range(2000)], "p long, id long, minute long"
+    ).withColumn("t", F.timestamp_seconds(F.col("minute") * 60).cast("timestamp_ntz"))
+    cut = sessions(times, "p", "t", "id", 30, ranges=8)
+    batch = times.groupBy("p", F.session_window("t", "30 minutes").alias("s")).agg(F.count("*").alias("events"))
+    want = sorted((r.p, r.s.start, r.s.end, r.events) for r in batch.collect())
+    assert sorted((r.p, r.session_start, r.session_end, r.events) for r in cut.collect()) == want
