@@ -15,10 +15,6 @@ TABLES = [
 ]
 
 
-def data_dir(scale: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
-
-
 def duckdb_rows(sql: str, folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
