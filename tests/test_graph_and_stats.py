@@ -67,3 +67,22 @@ def test_sample_size_within_bounds(spark, small):
     got = {r.dataset_id: r.k for r in kept.groupBy("dataset_id").agg(F.count("*").alias("k")).collect()}
     for d, total in n.items():
         assert abs(got.get(d, 0) - 0.01 * total) <= 4 * math.sqrt(0.01 * total) + 3
+
+
+def test_pairs_with_large_casts_match_plain_self_join(spark, small):
+    from recordgate.operators import graph as G
+
+    edges = G.performer_film_edges(T.film_credits(spark, small))
+    plain = (
+        edges.alias("a")
+        .join(edges.alias("b"), "film_code")
+        .where(F.col("a.actor_code") < F.col("b.actor_code"))
+        .groupBy(F.col("a.actor_code").alias("actor_a"), F.col("b.actor_code").alias("actor_b"))
+        .agg(F.count("*").alias("shared_films"))
+        .where("shared_films >= 2")
+    )
+    want = sorted(map(tuple, plain.collect()))
+    # Casts of 3 or more count as large here, so every path is exercised.
+    for limit in (1, 3, 1000):
+        got = sorted(map(tuple, G.co_credit_pairs(edges, 2, large_cast=limit).collect()))
+        assert got == want, limit
