@@ -230,3 +230,17 @@ def invalid_label_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     )
     write_table(spark, credits.where(~bad), "label-quarantine-kept")
     return quarantined
+
+
+def order_status_visible_counts(
+    spark: SparkSession, folder: str, reader: Iterable[str] = ("1-URGENT", "4-NOT SPECIFIED")
+) -> DataFrame:
+    """Orders labelled by their priority (one attribute per record, blank
+    priorities dropped), kept where the reader holds the priority, counted per
+    order status: the label -> filter -> group count path on the order table."""
+    from recordgate.operators.labelling import label_from_fields
+
+    orders = T.table(spark, folder, "orders").select("o_orderstatus", "o_orderpriority")
+    labelled = label_from_fields(orders, ["o_orderpriority"], parser="simple-parser", policy="drop")
+    visible = A.visible_records(labelled, reader, label_col="_label")
+    return visible.groupBy("o_orderstatus").agg(F.count(F.lit(1)).alias("count"))
