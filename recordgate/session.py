@@ -47,10 +47,12 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    """The cluster's shared checkpoint folder as configured (stable across
+    applications), else the folder this application checkpoints to."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        return configured
+    return spark.sparkContext.getCheckpointDir() or None
 
 
 def ensure_store_dir(spark: SparkSession) -> str:
