@@ -1,11 +1,8 @@
 """Graph operators over the bipartite performer-film graph.
 
-Edges are distinct ``(actor_code, film_code)`` pairs.  Components are
-found by label propagation on the bipartite graph: each film takes the
-smallest label of its performers, each performer the smallest label of its
-films, until nothing changes.  Every round is two joins and two partial
-aggregations; the labels are checkpointed each round so the plan does not
-grow with the number of rounds.
+Edges are distinct ``(actor_code, film_code)`` pairs.  Components come
+from alternating large-star / small-star rounds on that bipartite graph;
+co-credited pairs from a split between small and large casts.
 """
 
 from __future__ import annotations
@@ -92,25 +89,56 @@ def _checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def performer_components(edges: DataFrame) -> DataFrame:
-    """(actor_code, component): component is the smallest performer code reachable via shared films."""
-    edges = _checkpointed(edges)
-    labels = _checkpointed(edges.select("actor_code").distinct().withColumn("component", F.col("actor_code")))
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node's larger neighbours are re-attached to the node's smallest neighbour (or itself)."""
+    nb = _both_ways(edges)
+    m = nb.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("m"))
+    return nb.where(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours are attached to the smallest of them."""
+    nb = _both_ways(edges).where(F.col("v") < F.col("u"))
+    m = nb.groupBy("u").agg(F.min("v").alias("m"))
+    attached = nb.join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where(F.col("u") != F.col("v"))
+    centre = m.select("u", F.col("m").alias("v"))
+    return attached.unionByName(centre).distinct()
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, component): component is the smallest node of each connected component.
+
+    ``edges`` holds undirected edges ``(u, v)``.  Alternating large-star and
+    small-star steps (Kiveris et al., 2014) turn every component into a star
+    around its smallest node in O(log^2 n) rounds, whatever its diameter;
+    edges are checkpointed each round and the loop ends when a round changes
+    nothing.
+    """
+    current = _checkpointed(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct())
     while True:
-        film_labels = (
-            edges.join(labels, "actor_code").groupBy("film_code").agg(F.min("component").alias("film_component"))
-        )
-        proposed = (
-            edges.join(film_labels, "film_code").groupBy("actor_code").agg(F.min("film_component").alias("proposed"))
-        )
-        previous = labels.withColumnRenamed("component", "component_old")
-        updated = previous.join(proposed, "actor_code", "left").select(
-            "actor_code",
-            F.least("component_old", F.coalesce("proposed", "component_old")).alias("component"),
-            "component_old",
-        )
-        updated = _checkpointed(updated)
-        changed = updated.where(F.col("component") != F.col("component_old")).limit(1).count()
-        labels = updated.drop("component_old")
+        nxt = _checkpointed(_small_star(_large_star(current)))
+        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
+        current = nxt
         if changed == 0:
-            return labels
+            break
+    stars = _both_ways(current)
+    return stars.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("component")).withColumnRenamed("u", "node")
+
+
+def performer_components(edges: DataFrame) -> DataFrame:
+    """(actor_code, component): component is the smallest performer code reachable via shared films.
+
+    Runs on the bipartite performer-film graph (performers and films are
+    nodes), so the members of a film's cast are never paired up.
+    """
+    nodes = edges.select(
+        F.concat(F.lit("p\u0001"), "actor_code").alias("u"), F.concat(F.lit("f\u0001"), "film_code").alias("v")
+    )
+    labelled = connected_components(nodes).where(F.col("node").startswith("p\u0001"))
+    performers = labelled.select(F.expr("substring(node, 3)").alias("actor_code"), "component")
+    smallest = performers.groupBy("component").agg(F.min("actor_code").alias("smallest"))
+    return performers.join(smallest, "component").select("actor_code", F.col("smallest").alias("component"))

@@ -86,3 +86,27 @@ def test_pairs_with_large_casts_match_plain_self_join(spark, small):
     for limit in (1, 3, 1000):
         got = sorted(map(tuple, G.co_credit_pairs(edges, 2, large_cast=limit).collect()))
         assert got == want, limit
+
+
+def test_components_of_long_chains(spark):
+    from recordgate.operators import graph as G
+
+    rounds = []
+    original = G._checkpointed
+
+    def counting(df):
+        rounds.append(1)
+        return original(df)
+
+    # Two made-up chains of 600 and 5 nodes: label propagation would need ~600 rounds.
+    chain = [(f"a{i:04d}", f"a{i + 1:04d}") for i in range(599)] + [(f"b{i}", f"b{i + 1}") for i in range(4)]
+    edges = spark.createDataFrame(chain, "u string, v string")
+    G._checkpointed = counting
+    try:
+        got = {r.node: r.component for r in G.connected_components(edges).collect()}
+    finally:
+        G._checkpointed = original
+    assert len(got) == 605
+    assert {c for n, c in got.items() if n.startswith("a")} == {"a0000"}
+    assert {c for n, c in got.items() if n.startswith("b")} == {"b0"}
+    assert len(rounds) < 60
