@@ -1,8 +1,9 @@
 """Graph operators over the bipartite performer-film graph.
 
 Edges are distinct ``(actor_code, film_code)`` pairs.  Components come
-from alternating large-star / small-star rounds on that bipartite graph;
-co-credited pairs from a split between small and large casts.
+from alternating large-star / small-star rounds after each film is
+contracted to a star; co-credited pairs from a split between small and
+large casts.
 """
 
 from __future__ import annotations
@@ -115,15 +116,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` holds undirected edges ``(u, v)``.  Alternating large-star and
     small-star steps (Kiveris et al., 2014) turn every component into a star
     around its smallest node in O(log^2 n) rounds, whatever its diameter;
-    edges are checkpointed each round and the loop ends when a round changes
-    nothing.
+    edges are checkpointed each round.  After a small-star step every edge
+    points from a node to a smaller one; the loop ends once the edges form
+    stars, i.e. no edge points at a node that itself points further.
     """
     current = _checkpointed(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct())
     while True:
-        nxt = _checkpointed(_small_star(_large_star(current)))
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
+        current = _checkpointed(_small_star(_large_star(current)))
+        pointing = current.select(F.col("u").alias("v")).distinct()
+        if current.join(pointing, "v", "left_semi").limit(1).count() == 0:
             break
     stars = _both_ways(current)
     return stars.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("component")).withColumnRenamed("u", "node")
@@ -132,13 +133,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def performer_components(edges: DataFrame) -> DataFrame:
     """(actor_code, component): component is the smallest performer code reachable via shared films.
 
-    Runs on the bipartite performer-film graph (performers and films are
-    nodes), so the members of a film's cast are never paired up.
+    Each film is first contracted to a star: its performers are linked to the
+    film's smallest performer, which keeps connectivity without pairing up a
+    cast.  Components of that performer graph come from
+    :func:`connected_components`; performers who share no film with anyone
+    form their own component.
     """
-    nodes = edges.select(
-        F.concat(F.lit("p\u0001"), "actor_code").alias("u"), F.concat(F.lit("f\u0001"), "film_code").alias("v")
+    film_min = edges.groupBy("film_code").agg(F.min("actor_code").alias("v"))
+    links = edges.join(film_min, "film_code").select(F.col("actor_code").alias("u"), "v").where(F.col("u") != F.col("v"))
+    found = connected_components(links)
+    performers = edges.select("actor_code").distinct()
+    return performers.join(found, performers["actor_code"] == found["node"], "left").select(
+        "actor_code", F.coalesce("component", "actor_code").alias("component")
     )
-    labelled = connected_components(nodes).where(F.col("node").startswith("p\u0001"))
-    performers = labelled.select(F.expr("substring(node, 3)").alias("actor_code"), "component")
-    smallest = performers.groupBy("component").agg(F.min("actor_code").alias("smallest"))
-    return performers.join(smallest, "component").select("actor_code", F.col("smallest").alias("component"))
