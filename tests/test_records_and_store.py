@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from recordgate.operators import access as A
 from recordgate.operators import records as R
 from recordgate.sinks.store import DatasetStore
 from recordgate.sources import tables as T
@@ -121,3 +122,33 @@ def test_pandas_batches_see_every_record_once(spark, odd):
     sizes = R.scan_pandas_batches(credits, size, "rows long", batch_size=500).collect()
     assert sum(r.rows for r in sizes) == credits.count()
     assert max(r.rows for r in sizes) <= 500
+
+
+def test_sql_replay_handles_other_statement_forms(spark, odd):
+    import tempfile
+
+    from recordgate.plans import search
+
+    # A request log made up for the test: one ordinary request, one with a
+    # typo, one aggregate and one filter on a number, for the same principal.
+    folder = tempfile.mkdtemp(prefix="sql-replay-")
+    for name in ["film_credits", "datasets", "principals"]:
+        spark.read.parquet(f"{odd}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    credits = spark.read.parquet(f"{odd}/film_credits.parquet")
+    ds = credits.groupBy("dataset_id").count().orderBy(F.desc("count")).first().dataset_id
+    principal = spark.read.parquet(f"{odd}/principals.parquet").where("revoked_at is null").first()
+    texts = [
+        f"""SELECT * from "{ds}" where "actor_code"='pa4242001'""",
+        f"""SELECT * from "{ds}" wher "actor_code"='pa4242001'""",
+        f"""SELECT count(*) AS n FROM "{ds}" """,
+        f"""SELECT * FROM "{ds}" WHERE "year" > 2000""",
+    ]
+    rows = [(i + 1, principal.principal_id, ds, "sql", t, None, None, None) for i, t in enumerate(texts)]
+    schema = "request_id long, principal_id long, dataset_id string, kind string, expression string, page_limit long, page_offset long, requested_at timestamp_ntz"
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/query_requests.parquet")
+    got = {r.request_id: (r.status, r.total_rows) for r in search.replay_sql_requests(spark, folder).collect()}
+    visible = A.visible_records(credits.where(F.col("dataset_id") == ds), principal.attribute_names or [])
+    assert got[1] == ("ok", visible.where("actor_code = 'pa4242001'").count())
+    assert got[2] == ("error", None)
+    assert got[3] == ("ok", 1)
+    assert got[4] == ("ok", visible.where("year > 2000").count())
