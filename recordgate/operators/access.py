@@ -30,8 +30,11 @@ VALID_PERMISSIONS = ("read", "write", "admin")
 
 
 def visible_records(df: DataFrame, reader: Iterable[str], label_col: str = "security_label") -> DataFrame:
-    """Rows of ``df`` that a reader holding ``reader`` attributes may see."""
-    return df.where(L.visible_to(label_col, reader))
+    """Rows of ``df`` that a reader holding ``reader`` attributes may see.
+
+    Null labels admit nobody; the explicit test reaches the Parquet scan.
+    """
+    return df.where(F.col(label_col).isNotNull() & L.visible_to(label_col, reader))
 
 
 def active_principals(principals: DataFrame) -> DataFrame:

@@ -15,16 +15,18 @@ from recordgate.operators.labelling import (
     label_from_fields,
     value_map,
 )
-from recordgate.sinks.store import DatasetStore, write_table
+from recordgate.session import run_folder
+from recordgate.sinks.store import DatasetStore
 from recordgate.sources import tables as T
 
 
 def apply_dataset_label_settings(spark: SparkSession, folder: str) -> DataFrame:
     """Label every credit and pet record from its dataset's catalogue settings.
 
-    Writes the kept records of every dataset with their label (one write,
-    partitioned by dataset) and a report of the dropped records; returns
-    ``(record_id, dataset_id, kept, label)`` for every input record.
+    One write, partitioned by dataset and by ``kept``: each dataset's kept
+    records with their label form the labelled dataset, the ``kept=false``
+    folders report the dropped records.  Returns ``(record_id, dataset_id,
+    kept, label)`` for every input record, read back from that write.
     """
     catalogue = T.datasets(spark, folder)
     credits = T.film_credits(spark, folder, spread_rows=True)
@@ -32,11 +34,10 @@ def apply_dataset_label_settings(spark: SparkSession, folder: str) -> DataFrame:
     credit_out = label_from_catalogue(credits, catalogue, value_map(T.CREDIT_USER_FIELDS))
     pet_out = label_from_catalogue(pets, catalogue, value_map(T.PET_USER_FIELDS))
     both = credit_out.unionByName(pet_out, allowMissingColumns=True)
-    folder_out = write_table(spark, both, "labelled-records")
-    write_table(
-        spark, folder_out.where(~F.col("kept")).select("record_id", "dataset_id"), "labelling-dropped"
-    )
-    return folder_out.select("record_id", "dataset_id", "kept", "label")
+    path = run_folder(spark, "labelled-datasets")
+    both.write.partitionBy("dataset_id", "kept").parquet(path)
+    written = spark.read.parquet(path)
+    return written.select("record_id", "dataset_id", F.col("kept").cast("boolean").alias("kept"), "label")
 
 
 def label_constant_copy(spark: SparkSession, folder: str, dataset_name: str = "pets constant") -> DataFrame:

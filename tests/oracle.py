@@ -56,6 +56,7 @@ def assert_same(df, sql: str, folder: str, check_columns: bool = True) -> None:
         assert list(df.columns) == cols, f"columns {df.columns} != {cols}"
     a, e = normalise(actual), normalise(expected)
     if a != e:
-        extra = [r for r in a if r not in set(e)][:5]
-        missing = [r for r in e if r not in set(a)][:5]
+        a_set, e_set = set(a), set(e)
+        extra = [r for r in a if r not in e_set][:5]
+        missing = [r for r in e if r not in a_set][:5]
         raise AssertionError(f"{len(a)} rows vs {len(e)} expected; extra {extra}; missing {missing}")
