@@ -93,6 +93,7 @@ def visible_counts_by_principal(
     holder_attributes: DataFrame,
     by: Sequence[str],
     label_col: str = "security_label",
+    counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Visible record counts per principal and group, split in two parts.
 
@@ -102,8 +103,10 @@ def visible_counts_by_principal(
       where the principal sees at least one record;
     * ``open_``: (by..., open_records) -- records with blank labels, which
       every principal sees.
+
+    ``counts`` may pass :func:`label_counts` already computed by the caller.
     """
-    counts = label_counts(records, by, label_col)
+    counts = label_counts(records, by, label_col) if counts is None else counts
     open_ = counts.where(L.is_blank("label")).groupBy(*by).agg(F.sum("n").alias("open_records"))
     labelled = counts.where(~L.is_blank("label") & L.is_well_formed("label"))
     distinct_labels = labelled.select("label").distinct()

@@ -17,6 +17,7 @@ from recordgate.functions import labels as L
 from recordgate.operators import access as A
 from recordgate.operators.catalogue import records_named
 from recordgate.operators.joins import grid
+from recordgate.operators.labelling import label_from_fields
 from recordgate.sinks.store import write_table
 from recordgate.sources import tables as T
 
@@ -37,8 +38,6 @@ def visible_pet_counts(spark: SparkSession, folder: str, reader: Iterable[str] =
     records with a blank label dropped), keep what the reader sees and count
     per raw pet value.
     """
-    from recordgate.operators.labelling import label_from_fields
-
     pets = _pets_of(spark, folder, "pets labelled")
     labelled = label_from_fields(pets, ["label"], parser="simple-parser", policy="drop")
     visible = A.visible_records(labelled, reader, label_col="_label")
@@ -49,16 +48,27 @@ def _pets_of(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return records_named(T.pet_records(spark, folder), T.datasets(spark, folder), name)
 
 
-def _credit_dataset_ids(credits: DataFrame) -> DataFrame:
-    return credits.select("dataset_id").distinct()
+def _principal_dataset_pairs(active: DataFrame, catalogue: DataFrame, present: DataFrame) -> DataFrame:
+    """Every active principal paired with every dataset present in the records.
+
+    The product is the report's own shape (a row per pair, zero counts
+    included).  It is built from the catalogue, whose size is checked before
+    it is broadcast, and narrowed to the datasets present; ids present but
+    missing from the catalogue (normally none) are added the same way.
+    """
+    known = catalogue.select("dataset_id")
+    pairs = grid(active.select("principal_id"), known).join(present, "dataset_id", "left_semi")
+    unknown = present.join(known, "dataset_id", "left_anti")
+    return pairs.unionByName(active.select("principal_id").crossJoin(unknown))
 
 
 def principal_visibility_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per active principal and credit dataset: records the principal's attributes let it see."""
     credits = T.film_credits(spark, folder).select("dataset_id", "security_label")
     active = A.active_principals(T.principals(spark, folder))
-    labelled, open_ = A.visible_counts_by_principal(credits, A.principal_attributes(active), ["dataset_id"])
-    pairs = grid(active.select("principal_id"), _credit_dataset_ids(credits))
+    counts = A.label_counts(credits, ["dataset_id"])
+    labelled, open_ = A.visible_counts_by_principal(credits, A.principal_attributes(active), ["dataset_id"], counts=counts)
+    pairs = _principal_dataset_pairs(active, T.datasets(spark, folder), counts.select("dataset_id").distinct())
     return (
         pairs.join(labelled, ["principal_id", "dataset_id"], "left")
         .join(open_, "dataset_id", "left")
@@ -91,13 +101,14 @@ def effective_readable_records(spark: SparkSession, folder: str) -> DataFrame:
     the credit records its attributes also let it see (zero allowed)."""
     credits = T.film_credits(spark, folder).select("dataset_id", "security_label")
     active = A.active_principals(T.principals(spark, folder))
+    counts = A.label_counts(credits, ["dataset_id"])
     reach = (
         A.principal_dataset_permissions(active, T.group_grants(spark, folder))
         .select("principal_id", "dataset_id")
         .distinct()
-        .join(_credit_dataset_ids(credits), "dataset_id", "left_semi")
+        .join(counts.select("dataset_id").distinct(), "dataset_id", "left_semi")
     )
-    labelled, open_ = A.visible_counts_by_principal(credits, A.principal_attributes(active), ["dataset_id"])
+    labelled, open_ = A.visible_counts_by_principal(credits, A.principal_attributes(active), ["dataset_id"], counts=counts)
     return (
         reach.join(labelled, ["principal_id", "dataset_id"], "left")
         .join(open_, "dataset_id", "left")
@@ -238,8 +249,6 @@ def order_status_visible_counts(
     """Orders labelled by their priority (one attribute per record, blank
     priorities dropped), kept where the reader holds the priority, counted per
     order status: the label -> filter -> group count path on the order table."""
-    from recordgate.operators.labelling import label_from_fields
-
     orders = T.table(spark, folder, "orders").select("o_orderstatus", "o_orderpriority")
     labelled = label_from_fields(orders, ["o_orderpriority"], parser="simple-parser", policy="drop")
     visible = A.visible_records(labelled, reader, label_col="_label")
