@@ -152,3 +152,11 @@ def test_sql_replay_handles_other_statement_forms(spark, odd):
     assert got[2] == ("error", None)
     assert got[3] == ("ok", 1)
     assert got[4] == ("ok", visible.where("year > 2000").count())
+
+
+def test_search_replay_from_a_stored_index(spark, odd):
+    from recordgate.plans import search
+
+    index = search.build_term_index(spark, odd, with_record_fields=True)
+    stored = sorted(map(tuple, search.replay_search_requests(spark, odd, index=index).collect()))
+    assert stored == sorted(map(tuple, search.replay_search_requests(spark, odd).collect()))
