@@ -113,7 +113,7 @@ def stream_term_index_refresh(spark: SparkSession, folder: str, state: str | Non
     output, checkpoint = _state(spark, "stream-term-index", state)
 
     def batch(df: DataFrame, _: int) -> DataFrame:
-        return S.postings(df, S.INDEXED_CREDIT_FIELDS)
+        return S.postings(T.spread(df, "record_id"), S.INDEXED_CREDIT_FIELDS)
 
     run_batches(file_stream(spark, folder, "film_credits"), batch, output, checkpoint)
     return read_batches(spark, output, "term string, record_id string").select("term", "record_id").distinct()
