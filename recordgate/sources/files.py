@@ -59,8 +59,17 @@ _CORRUPT = "_corrupt_record"
 
 
 def read_json_arrays(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Files each holding one JSON array of objects; one row per object."""
-    return _widen(spark.read.option("multiLine", True).json(list(paths) if not isinstance(paths, str) else paths))
+    """Files each holding one JSON array of objects; one row per object.
+
+    A file that does not parse (a truncated array, say) gives no rows; the
+    parsed rows are checkpointed once when such a file is present, so the
+    corrupt-record column can be filtered.
+    """
+    where = list(paths) if not isinstance(paths, str) else paths
+    rows = spark.read.option("multiLine", True).option("columnNameOfCorruptRecord", _CORRUPT).json(where)
+    if _CORRUPT in rows.columns:
+        rows = rows.checkpoint(eager=True).where(F.col(_CORRUPT).isNull()).drop(_CORRUPT)
+    return _widen(rows)
 
 
 class _UrlPartition(InputPartition):
