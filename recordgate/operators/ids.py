@@ -34,3 +34,19 @@ def uuid_from(*cols: Column) -> Column:
     return F.concat_ws(
         "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12)
     )
+
+
+def with_record_ids(df, write_started, key: str | None = None, id_col: str = "record_id"):
+    """Give records of one write an id whose order follows the write order.
+
+    ``write_started`` (a ``datetime``) makes the fixed-width prefix, so ids of
+    a later write sort after those of earlier writes.  With ``key`` (a
+    unique field) the suffix is its SHA-256, stable across reruns; otherwise
+    it is the zero-padded ``monotonically_increasing_id``, fixed once written.
+    """
+    prefix = "w" + write_started.strftime("%Y%m%d%H%M%S%f") + "-"
+    if key is not None:
+        suffix = F.sha2(F.col(key).cast("string"), 256)
+    else:
+        suffix = F.lpad(F.monotonically_increasing_id().cast("string"), 20, "0")
+    return df.withColumn(id_col, F.concat(F.lit(prefix), suffix))

@@ -3,12 +3,15 @@ labelled copies as new datasets."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordgate.functions import labels as L
 from recordgate.operators import access as A
 from recordgate.operators.catalogue import records_named
+from recordgate.operators.ids import with_record_ids
 from recordgate.operators.labelling import (
     SIMPLE,
     label_from_catalogue,
@@ -98,3 +101,54 @@ def record_new_attributes(spark: SparkSession, records: DataFrame, principals: D
         pass
     fresh.withColumn("first_seen_at", F.localtimestamp()).write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def labelled_append(
+    spark: SparkSession,
+    df: DataFrame,
+    dataset_id: str,
+    fields: list[str] | None,
+    parser: str | None,
+    policy: str = "ignore",
+    replacement: str | None = None,
+    constant: str | None = None,
+    batch_size: int | None = None,
+    key: str | None = None,
+    principals: DataFrame | None = None,
+) -> DataFrame:
+    """Label records and append them to an existing dataset of the store.
+
+    Records without a ``record_id`` get one (:func:`with_record_ids`); the
+    label goes to ``_label``.  With ``principals``, attributes of the new
+    labels that nobody holds are recorded.  Returns the write receipt.
+    """
+    labelled = label_from_fields(df, fields, parser, policy, replacement, constant)
+    if "record_id" not in labelled.columns:
+        labelled = with_record_ids(labelled, _now(), key)
+    store = DatasetStore(spark)
+    receipt = store.append(labelled, dataset_id, batch_size)
+    if principals is not None:
+        record_new_attributes(spark, labelled, principals, "_label")
+    return receipt
+
+
+def labelled_copy(
+    spark: SparkSession,
+    df: DataFrame,
+    name: str,
+    fields: list[str] | None,
+    parser: str | None,
+    policy: str = "ignore",
+    replacement: str | None = None,
+    constant: str | None = None,
+    key: str | None = None,
+) -> str:
+    """Write records as a new labelled dataset; returns its fresh id."""
+    labelled = label_from_fields(df, fields, parser, policy, replacement, constant)
+    if "record_id" not in labelled.columns:
+        labelled = with_record_ids(labelled, _now(), key)
+    return DatasetStore(spark).create(labelled, name)

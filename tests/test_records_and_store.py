@@ -160,3 +160,25 @@ def test_search_replay_from_a_stored_index(spark, odd):
     index = search.build_term_index(spark, odd, with_record_fields=True)
     stored = sorted(map(tuple, search.replay_search_requests(spark, odd, index=index).collect()))
     assert stored == sorted(map(tuple, search.replay_search_requests(spark, odd).collect()))
+
+
+def test_labelled_copy_and_append(spark, odd):
+    from recordgate.plans import labelling
+
+    # Made-up records without ids: three credits, one with a blank code.
+    rows = spark.createDataFrame(
+        [("pa1", "Film A"), ("pa2", "Film B"), (" ", "Film C")], "actor_code string, film string"
+    )
+    dataset_id = labelling.labelled_copy(spark, rows, "copy", ["actor_code"], "simple-parser", policy="drop")
+    store = DatasetStore(spark)
+    first = store.read(dataset_id)
+    assert sorted(r._label for r in first.collect()) == ["pa1", "pa2"]
+    receipt = labelling.labelled_append(
+        spark, rows, dataset_id, ["actor_code"], "simple-parser", policy="replace", replacement="RESTRICTED", key="film"
+    )
+    assert receipt.agg(F.sum("n_records")).first()[0] == 3
+    after = store.read(dataset_id)
+    ids = [r.record_id for r in after.collect()]
+    assert len(set(ids)) == 5
+    old = {r.record_id for r in first.collect()}
+    assert min(i for i in ids if i not in old) > max(old)
