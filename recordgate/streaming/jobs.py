@@ -96,7 +96,7 @@ def stream_new_attribute_alerts(spark: SparkSession, folder: str, state: str | N
         ).select("attribute", "f.first_record_id", "f.first_written_at")
 
     def batch(df: DataFrame, _: int) -> DataFrame:
-        used = df.select(
+        used = T.spread(df, "record_id").select(
             F.explode(L.attributes("security_label")).alias("attribute"),
             F.col("record_id").alias("first_record_id"),
             F.col("written_at").alias("first_written_at"),
