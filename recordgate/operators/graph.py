@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordgate.session import checkpointed
+
 
 def performer_film_edges(credits: DataFrame) -> DataFrame:
     return (
@@ -87,7 +89,7 @@ def co_credit_pairs(edges: DataFrame, min_shared: int = 2, large_cast: int = LAR
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

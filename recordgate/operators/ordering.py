@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from recordgate.operators.joins import bounded_broadcast
+from recordgate.session import checkpointed
 
 
 def _ranges(df: DataFrame) -> int:
@@ -31,7 +32,7 @@ def prefix_max_before(
     # Range bounds come from sampling, so the assignment is materialised once
     # (reliable checkpoint) and both the per-range maxima and the local
     # running values read the same assignment.
-    ranged = df.repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = checkpointed(df.repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id()))
     per_range = ranged.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
     # One row per range: the carry is the maximum over all earlier ranges.
     carry = per_range.select(
@@ -51,7 +52,7 @@ def global_row_number(df: DataFrame, order_col: str, out_col: str = "row_no", ra
     count of rows in all earlier ranges is added from a one-row-per-range table.
     """
     n = ranges or _ranges(df)
-    ranged = df.repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = checkpointed(df.repartitionByRange(n, order_col).withColumn("_range", F.spark_partition_id()))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     carry = sizes.select(
         "_range",
@@ -84,7 +85,7 @@ def previous_in_group(
     """
     n = ranges or _ranges(df)
     keys = [group_col, *order_cols]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = checkpointed(df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id()))
     last = ranged.groupBy("_range").agg(
         F.max_by(F.struct(F.col(group_col).alias("_g"), F.col(value_col).alias("_v")), F.struct(*keys)).alias("_last")
     )
@@ -116,7 +117,7 @@ def last_value_in_group(
     """
     n = ranges or _ranges(df)
     keys = [group_col, *order_cols]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id()).checkpoint(eager=True)
+    ranged = checkpointed(df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id()))
     last_group = ranged.groupBy("_range").agg(F.max_by(F.col(group_col), F.struct(*keys)).alias("_g"))
     last_value = (
         ranged.where(F.col(value_col).isNotNull())

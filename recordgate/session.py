@@ -72,3 +72,13 @@ def ensure_store_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder under the store for one run of ``job``."""
     return f"{ensure_store_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def checkpointed(df):
+    """Reliable, eager checkpoint of ``df`` (cuts lineage; survives lost executors).
+
+    Makes sure the session has a checkpoint folder first (see
+    :func:`ensure_store_dir`); never a local checkpoint.
+    """
+    ensure_store_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

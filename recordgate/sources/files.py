@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from recordgate.session import checkpointed
+
 
 def _widen(df: DataFrame) -> DataFrame:
     for f in df.schema.fields:
@@ -50,8 +52,8 @@ def read_csv_files(spark: SparkSession, paths: str | Sequence[str], null_value:
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", _CORRUPT)
         .csv(where)
-        .checkpoint(eager=True)
     )
+    rows = checkpointed(rows)
     return _widen(rows.where(F.col(_CORRUPT).isNull()).drop(_CORRUPT))
 
 
@@ -68,7 +70,7 @@ def read_json_arrays(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     where = list(paths) if not isinstance(paths, str) else paths
     rows = spark.read.option("multiLine", True).option("columnNameOfCorruptRecord", _CORRUPT).json(where)
     if _CORRUPT in rows.columns:
-        rows = rows.checkpoint(eager=True).where(F.col(_CORRUPT).isNull()).drop(_CORRUPT)
+        rows = checkpointed(rows).where(F.col(_CORRUPT).isNull()).drop(_CORRUPT)
     return _widen(rows)
 
 
