@@ -182,3 +182,17 @@ def test_labelled_copy_and_append(spark, odd):
     assert len(set(ids)) == 5
     old = {r.record_id for r in first.collect()}
     assert min(i for i in ids if i not in old) > max(old)
+
+
+def test_update_of_a_hidden_record_fails_like_an_unknown_one(spark):
+    # Records made up for the test: one open, one labelled for "ops".
+    base = spark.createDataFrame([("a", "", 1), ("b", "ops", 2)], "record_id string, security_label string, v long")
+    change = spark.createDataFrame([("b", "ops", 3)], "record_id string, security_label string, v long")
+    unknown = spark.createDataFrame([("zz", "", 3)], "record_id string, security_label string, v long")
+    messages = []
+    for c in (change, unknown):
+        with pytest.raises(ValueError) as err:
+            R.update_by_record_id(base, c, reader=["finance"])
+        messages.append(str(err.value).split(":")[1])
+    assert messages[0] == messages[1]
+    assert R.update_by_record_id(base, change, reader=["ops"]).where("record_id = 'b'").first().v == 3
