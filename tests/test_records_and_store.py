@@ -142,6 +142,9 @@ def test_sql_replay_handles_other_statement_forms(spark, odd):
         f"""SELECT * from "{ds}" wher "actor_code"='pa4242001'""",
         f"""SELECT count(*) AS n FROM "{ds}" """,
         f"""SELECT * FROM "{ds}" WHERE "year" > 2000""",
+        f"""SELECT * from "{ds}" where "year"='1999'""",
+        f"""SELECT * from "{ds}" where "no_such_field"='x'""",
+        """SELECT * from "00000000-0000-0000-0000-000000000000" where "actor_code"='pa4242001'""",
     ]
     rows = [(i + 1, principal.principal_id, ds, "sql", t, None, None, None) for i, t in enumerate(texts)]
     schema = "request_id long, principal_id long, dataset_id string, kind string, expression string, page_limit long, page_offset long, requested_at timestamp_ntz"
@@ -152,6 +155,9 @@ def test_sql_replay_handles_other_statement_forms(spark, odd):
     assert got[2] == ("error", None)
     assert got[3] == ("ok", 1)
     assert got[4] == ("ok", visible.where("year > 2000").count())
+    assert got[5] == ("ok", visible.where("year = 1999").count())
+    assert got[6] == ("error", None)
+    assert got[7] == ("error", None)
 
 
 def test_search_replay_from_a_stored_index(spark, odd):
