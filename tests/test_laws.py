@@ -50,3 +50,45 @@ def test_hidden_rows_never_change_what_a_reader_sees(spark, odd):
     before = A.visible_records(credits, reader).collect()
     after = A.visible_records(credits.unionByName(hidden), reader).collect()
     assert normalise(before) == normalise(after)
+
+
+def test_indexed_search_equals_scan_search(spark, odd):
+    from recordgate.functions.terms import query_terms, record_terms
+    from recordgate.operators import search as S
+
+    credits = T.film_credits(spark, odd)
+    index = S.postings(credits, S.INDEXED_CREDIT_FIELDS)
+    for expression in ["pa4242001", "NIGHT", "Café", "director's", "zzzzqx"]:
+        hits = S.search_visible(credits, index, expression, ["pa4242001", "RESTRICTED"])
+        wanted = spark.range(1).select(query_terms(F.lit(expression)).alias("q")).first().q
+        scanned = A.visible_records(credits, ["pa4242001", "RESTRICTED"]).where(
+            F.size(F.lit(wanted)) > 0
+        ).where(F.forall(F.lit(wanted), lambda t: F.array_contains(record_terms(S.INDEXED_CREDIT_FIELDS), t)))
+        assert sorted(r.record_id for r in hits.select("record_id").collect()) == sorted(
+            r.record_id for r in scanned.select("record_id").collect()
+        ), expression
+
+
+def test_unlabelled_dataset_is_fully_visible(spark, odd):
+    credits = T.film_credits(spark, odd)
+    public = T.datasets(spark, odd).where("dataset_name = 'credits public'").select("dataset_id")
+    records = credits.join(public, "dataset_id", "left_semi")
+    assert records.count() > 0
+    assert A.visible_records(records, []).count() == records.where("trim(security_label) = ''").count()
+
+
+def test_pet_count_job_creates_two_datasets_and_records_new_attributes(spark, odd):
+    from recordgate.plans import labelling
+    from recordgate.sinks.store import DatasetStore
+
+    store = DatasetStore(spark)
+    before = {r.dataset_id for r in store.catalogue().collect()}
+    labelling.spark_pet_count_job(spark, odd)
+    labelling.spark_pet_count_job(spark, odd)
+    made = store.catalogue().where(~F.col("dataset_id").isin(*before) if before else F.lit(True))
+    names = sorted(r.dataset_name for r in made.collect())
+    assert names.count("spark-count-test") == 2 and names.count("spark-count-test-labelled") == 2
+    attributes = spark.read.parquet(store.root.rsplit("/", 1)[0] + "/attributes")
+    held = {r.attribute for r in A.principal_attributes(T.principals(spark, odd)).collect()}
+    listed = [r.attribute for r in attributes.collect()]
+    assert len(listed) == len(set(listed)) and not (set(listed) & held)
