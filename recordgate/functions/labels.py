@@ -45,16 +45,20 @@ def is_blank(label: Column | str) -> Column:
     return F.trim(_col(label)) == F.lit("")
 
 
+def _has_bad_operand(raw: Column) -> Column:
+    return F.exists(raw, lambda clause: F.exists(clause, lambda a: (a == F.lit("")) | a.rlike(r"[()]")))
+
+
 def is_malformed(label: Column | str) -> Column:
     """True for a non-null, non-blank label with an empty operand or a parenthesis.
 
     Null for a null label; false for blank labels.
     """
-    bad = F.exists(
-        raw_clauses(label),
-        lambda clause: F.exists(clause, lambda a: (a == F.lit("")) | a.rlike(r"[()]")),
+    return (
+        F.when(_col(label).isNull(), F.lit(None).cast("boolean"))
+        .when(is_blank(label), F.lit(False))
+        .otherwise(_has_bad_operand(raw_clauses(label)))
     )
-    return F.when(_col(label).isNull(), F.lit(None).cast("boolean")).when(is_blank(label), F.lit(False)).otherwise(bad)
 
 
 def is_well_formed(label: Column | str) -> Column:
@@ -62,16 +66,23 @@ def is_well_formed(label: Column | str) -> Column:
     return _col(label).isNotNull() & ~F.coalesce(is_malformed(label), F.lit(True))
 
 
-def clauses(label: Column | str) -> Column:
-    """Clauses of a well-formed non-blank label; empty array when blank; null when null or malformed."""
+def _clauses_from(label: Column | str, raw: Column) -> Column:
     return (
         F.when(_col(label).isNull(), F.lit(None))
         .when(is_blank(label), F.array().cast("array<array<string>>"))
-        .when(is_malformed(label), F.lit(None))
-        .otherwise(raw_clauses(label))
+        .when(_has_bad_operand(raw), F.lit(None))
+        .otherwise(raw)
     )
 
 
+def clauses(label: Column | str) -> Column:
+    """Clauses of a well-formed non-blank label; empty array when blank; null when null or malformed.
+
+    The label is split once; the same parsed clauses serve the check and the result.
+    """
+    return _clauses_from(label, raw_clauses(label))
+
+
 def attributes(label: Column | str) -> Column:
     """Distinct attributes a well-formed label mentions; empty for blank, null or malformed labels."""
     return F.coalesce(F.array_distinct(F.flatten(clauses(label))), F.array().cast("array<string>"))
@@ -118,8 +129,14 @@ def visible_to_column(label: Column | str, held: Column) -> Column:
 
     ``held`` should already be trimmed (see :func:`normalised_attribute_list`).
     """
-    matches = F.exists(clauses(label), lambda clause: F.forall(clause, lambda a: F.array_contains(held, a)))
-    return F.when(is_blank(label), F.lit(True)).otherwise(F.coalesce(matches, F.lit(False)))
+    raw = raw_clauses(label)
+    matches = F.exists(raw, lambda clause: F.forall(clause, lambda a: F.array_contains(held, a)))
+    return (
+        F.when(_col(label).isNull(), F.lit(False))
+        .when(is_blank(label), F.lit(True))
+        .when(_has_bad_operand(raw), F.lit(False))
+        .otherwise(F.coalesce(matches, F.lit(False)))
+    )
 
 
 def normalised_attribute_list(attrs: Column | str) -> Column:
