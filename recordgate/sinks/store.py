@@ -1,8 +1,9 @@
 """Dataset store: create, append, replace and read labelled datasets.
 
 A dataset version is a list of *parts*: folders of Parquet files written by
-one job each.  A small catalogue table (``<store>/datasets/_catalogue``)
-holds one row per part::
+one job each.  A small catalogue table
+(``<store>/datasets/_catalogue_by_dataset``, one folder per dataset, so a
+lookup lists only its own dataset's entries) holds one row per part::
 
     dataset_id, dataset_name, workspace_id, version, path, written_at
 
@@ -79,7 +80,7 @@ class DatasetStore:
 
     @property
     def catalogue_path(self) -> str:
-        return f"{self.root}/_catalogue"
+        return f"{self.root}/_catalogue_by_dataset"
 
     def _parts(self) -> DataFrame:
         try:
@@ -102,16 +103,29 @@ class DatasetStore:
         )
 
     def _register(self, rows: DataFrame) -> None:
-        rows.select(*[F.col(f.name).cast(f.dataType) for f in CATALOGUE_SCHEMA.fields]).coalesce(1).write.mode(
-            "append"
-        ).parquet(self.catalogue_path)
+        """Append catalogue rows, one folder per dataset so a lookup lists only its own."""
+        typed = rows.select(*[F.col(f.name).cast(f.dataType) for f in CATALOGUE_SCHEMA.fields])
+        typed.repartition("dataset_id").write.mode("append").partitionBy("dataset_id").parquet(self.catalogue_path)
 
     def _register_one(self, dataset_id: str, name: str | None, workspace_id: str | None, version: int, path: str):
         self._register(self.spark.createDataFrame([(dataset_id, name, workspace_id, version, path, _now())], CATALOGUE_SCHEMA))
 
     def _current(self, dataset_id: str):
-        rows = self.current_parts().where(F.col("dataset_id") == dataset_id).collect()
-        return rows
+        """Parts of one dataset's current version, reading only that dataset's catalogue folder."""
+        folder = f"{self.catalogue_path}/dataset_id={dataset_id}"
+        try:
+            parts = (
+                self.spark.read.option("basePath", self.catalogue_path)
+                .schema(CATALOGUE_SCHEMA)
+                .parquet(folder)
+                .collect()
+            )
+        except Exception:
+            return []
+        if not parts:
+            return []
+        latest = max(p["version"] for p in parts)
+        return [p for p in parts if p["version"] == latest]
 
     def exists(self, dataset_id: str) -> bool:
         return bool(self._current(dataset_id))
