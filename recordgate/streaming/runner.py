@@ -25,17 +25,23 @@ def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trig
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if _is_local_file(path):
+    if _is_file(spark, path):
         # A file source streams a folder: take the table's folder, this file only.
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
-def _is_local_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local:
-        return False
-    return os.path.isfile(local)
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, asked of the path's Hadoop file system
+    (local, HDFS, object stores); a local check when that is not reachable."""
+    try:
+        jvm = spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.getFileStatus(hadoop_path).isFile())
+    except Exception:
+        local = path[len("file:"):] if path.startswith("file:") else path
+        return "://" not in local and os.path.isfile(local)
 
 
 def run_batches(
