@@ -29,11 +29,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding the platform tables (<table>.parquet)")
     parser.add_argument("--out", help="write the result here")
     parser.add_argument("--format", default="parquet", help="output format (parquet, json, csv, ...)")
-    parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]")
+    parser.add_argument("--master", default=None, help="Spark master for a local run, e.g. local[8]; omit under spark-submit")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master) if args.master else build_session()
+    if args.master:
+        spark = build_session(args.master)
+    else:
+        spark = build_session(master=None, shuffle_partitions=None)
     result = resolve(args.job)(spark, args.folder)
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)

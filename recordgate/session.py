@@ -20,7 +20,8 @@ from pyspark.sql import SparkSession
 
 STORE_CONF = "recordgate.store.dir"
 
-# Settings a job on this package expects; a cluster's own values win.
+# Settings for local runs; under spark-submit (no master given) the
+# cluster's own configuration is used unchanged.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -30,16 +31,21 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "recordgate") -> SparkSession:
-    """A session for local runs and tests: UI off, AQE on, UTC clock."""
-    builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    )
-    for key, value in RECOMMENDED_CONF.items():
-        builder = builder.config(key, value)
+def build_session(
+    master: str | None = "local[*]", shuffle_partitions: int | None = 8, app_name: str = "recordgate"
+) -> SparkSession:
+    """A session for local runs and tests: UI off, AQE on, UTC clock.
+
+    With ``master=None`` (as under ``spark-submit``) the cluster's master is
+    kept, and with ``shuffle_partitions=None`` the cluster's setting.
+    """
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master is not None:
+        builder = builder.master(master)
+        for key, value in RECOMMENDED_CONF.items():
+            builder = builder.config(key, value)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     ensure_store_dir(spark)
