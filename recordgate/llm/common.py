@@ -25,6 +25,11 @@ def words(text: Column, separators: str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
 
 
+def only_columns_of(docs: DataFrame, df: DataFrame) -> DataFrame:
+    """``df`` with the columns of ``docs`` alone, whatever characters their names hold."""
+    return df.select(*("`" + c.replace("`", "``") + "`" for c in docs.columns))
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written to the shared store and read back.
 

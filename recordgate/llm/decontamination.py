@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from recordgate.llm.common import ascii_lower, stored, words
+from recordgate.llm.common import ascii_lower, only_columns_of, stored, words
 from recordgate.sources.tables import table
 
 #: Everything in ASCII but letters and digits separates words.
@@ -165,4 +165,4 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def without_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without the documents that the benchmark contaminates."""
     judged = contamination(docs, table(spark, folder, "benchmark"))
-    return docs.join(judged.where("contaminated").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    return only_columns_of(docs, docs.join(judged.where("contaminated").select("doc_id"), "doc_id", "left_anti"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordgate.llm.common import stored
+from recordgate.llm.common import only_columns_of, stored
 from recordgate.sources.tables import table
 
 WILDCARD = "<*>"
@@ -112,4 +112,4 @@ def document_text_without_boilerplate(spark: SparkSession, folder: str) -> DataF
 
 def boilerplate_removed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without the lines that recur across documents."""
-    return without_recurring_lines(docs).select(*docs.columns)
+    return only_columns_of(docs, without_recurring_lines(docs))

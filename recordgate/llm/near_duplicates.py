@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordgate.llm.common import stored
+from recordgate.llm.common import only_columns_of, stored
 from recordgate.operators.graph import connected_components
 from recordgate.sources.tables import table
 
@@ -161,4 +161,4 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with one document, that of the smallest id, of each group of near copies."""
     kept = near_duplicate_components(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    return only_columns_of(docs, docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
