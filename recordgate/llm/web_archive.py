@@ -252,7 +252,7 @@ def archived(pages: DataFrame, least_revisit_bytes: int = 0) -> DataFrame:
     is a second record of its page. Other columns are ignored.
     """
     runs = write_archives(pages, least_revisit_bytes)
-    records = read_archives(runs).drop("page_id")
+    records = stored(read_archives(runs).drop("page_id"), "archive_records")
     return capture_histories(runs).join(records, ["archive", "offset"]).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "position"
     )
