@@ -21,19 +21,19 @@ LEAF = ["n_tokens", "lead"]
 
 def _tokens(line: Column) -> Column:
     """``line`` with single spaces and a wildcard for each token that has a digit."""
-    irregular = line.rlike(r"^\s|\s$|\s\s|[\t\r\f\x0B]")
+    irregular = F.contains(line, F.lit("  ")) | (line != F.trim(line)) | F.contains(line, F.lit("\t")) | F.contains(line, F.lit("\r"))
     even = F.when(irregular, F.trim(F.regexp_replace(line, r"\s+", " "))).otherwise(line)
     return F.when(even.rlike("[0-9]"), F.regexp_replace(even, r"[^ ]*[0-9][^ ]*", WILDCARD)).otherwise(even)
 
 
-def _leaves(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """Each document's distinct lines of ``least_tokens`` or more, with their leaf of the tree."""
+def _leaves(docs: DataFrame, depth: int) -> DataFrame:
+    """Each document's distinct lines with their leaf of the tree."""
     lines = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
     masked = lines.select("doc_id", F.xxhash64("line").alias("line_hash"), _tokens(F.col("line")).alias("tokens"))
     spaces = F.length("tokens") - F.length(F.replace("tokens", F.lit(" "), F.lit("")))
     return masked.select(
         "doc_id", "line_hash", "tokens", (spaces + 1).alias("n_tokens"), F.substring_index("tokens", " ", depth).alias("lead")
-    ).where(F.col("n_tokens") >= least_tokens)
+    )
 
 
 def _templates(busy: DataFrame, least_documents: int, likeness: float) -> DataFrame:
@@ -65,7 +65,8 @@ def recurring_lines(
     docs: DataFrame, depth: int = 3, least_tokens: int = 3, least_documents: int = 3, likeness: float = 0.7
 ) -> DataFrame:
     """(doc_id, line_hash) of the lines to drop: all but the first document's of each recurring template."""
-    lines = stored(_leaves(docs.where(F.col("text").isNotNull()), depth, least_tokens), "line_tree")
+    tree = stored(_leaves(docs.where(F.col("text").isNotNull()), depth), "line_tree")
+    lines = tree.where(F.col("n_tokens") >= least_tokens)
     shared = lines.groupBy(*LEAF).agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= least_documents)
     busy = stored(lines.join(shared.select(*LEAF), LEAF, "left_semi"), "shared_leaves")
     templates = _templates(busy, least_documents, likeness)
