@@ -32,7 +32,7 @@ def _leaves(docs: DataFrame, depth: int) -> DataFrame:
     masked = lines.select("doc_id", F.xxhash64("line").alias("line_hash"), _tokens(F.col("line")).alias("tokens"))
     spaces = F.length("tokens") - F.length(F.replace("tokens", F.lit(" "), F.lit("")))
     return masked.select(
-        "doc_id", "line_hash", "tokens", (spaces + 1).alias("n_tokens"), F.substring_index("tokens", " ", depth).alias("lead")
+        "doc_id", "line_hash", "tokens", (spaces + 1).alias("n_tokens"), F.xxhash64(F.substring_index("tokens", " ", depth)).alias("lead")
     )
 
 
@@ -42,7 +42,7 @@ def _templates(busy: DataFrame, least_documents: int, likeness: float) -> DataFr
     A line whose fixed tokens are fewer than ``likeness`` of all is like no other
     line and has no template.
     """
-    shapes = busy.groupBy(*LEAF, "tokens").agg(F.count(F.lit(1)).alias("lines"))
+    shapes = stored(busy.groupBy(*LEAF, "tokens").agg(F.count(F.lit(1)).alias("lines")), "line_shapes")
     often = shapes.where(F.col("lines") >= least_documents).select(*LEAF, "tokens", F.col("tokens").alias("template"))
     rest = shapes.where(F.col("lines") < least_documents)
     placed = rest.select(*LEAF, "tokens", "lines", F.posexplode(F.split("tokens", " ")).alias("place", "token"))
@@ -65,10 +65,10 @@ def recurring_lines(
     docs: DataFrame, depth: int = 3, least_tokens: int = 3, least_documents: int = 3, likeness: float = 0.7
 ) -> DataFrame:
     """(doc_id, line_hash) of the lines to drop: all but the first document's of each recurring template."""
-    tree = stored(_leaves(docs.where(F.col("text").isNotNull()), depth), "line_tree")
-    lines = tree.where(F.col("n_tokens") >= least_tokens)
-    shared = lines.groupBy(*LEAF).agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") >= least_documents)
-    busy = stored(lines.join(shared.select(*LEAF), LEAF, "left_semi"), "shared_leaves")
+    lines = _leaves(docs.where(F.col("text").isNotNull()), depth)
+    sizes = lines.groupBy(*LEAF).agg(F.count(F.lit(1)).alias("lines"), F.min("n_tokens").alias("length"))
+    shared = stored(sizes.where((F.col("lines") >= least_documents) & (F.col("length") >= least_tokens)).select(*LEAF), "shared_leaves")
+    busy = stored(lines.join(shared.hint("shuffle_hash"), LEAF, "left_semi"), "line_tree")
     templates = _templates(busy, least_documents, likeness)
     matched = stored(
         busy.join(templates, [*LEAF, "tokens"]).select("doc_id", "line_hash", "n_tokens", F.xxhash64(*LEAF, "template").alias("template")),
@@ -98,8 +98,9 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     dropped = recurring_lines(docs.select("doc_id", "text")).groupBy(F.col("doc_id").alias("_of")).agg(F.collect_set("line_hash").alias("_hashes"))
     lines = F.split("text", "\n")
     left = F.filter(lines, lambda line: ~F.array_contains("_hashes", F.xxhash64(line)))
-    found = docs.drop("n_dropped").join(dropped, docs["doc_id"] == dropped["_of"], "left").withColumn("_left", F.when(F.col("_hashes").isNotNull(), left))
-    changed = found.withColumn("n_dropped", F.coalesce(F.size(lines) - F.size(F.when(F.col("_left").isNotNull(), F.col("_left"))), F.lit(0)).cast("bigint"))
+    found = docs.drop("n_dropped").join(dropped.hint("shuffle_hash"), docs["doc_id"] == dropped["_of"], "left").withColumn("_left", F.when(F.col("_hashes").isNotNull(), left))
+    n_dropped = F.when(F.col("_left").isNotNull(), F.size(lines) - F.size("_left")).otherwise(0)
+    changed = found.withColumn("n_dropped", n_dropped.cast("bigint"))
     changed = changed.withColumn("text", F.coalesce(F.array_join("_left", "\n"), "text"))
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.when(F.col("_left").isNotNull(), F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
