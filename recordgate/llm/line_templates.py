@@ -37,32 +37,27 @@ def _leaves(docs: DataFrame, depth: int) -> DataFrame:
 
 
 def _templates(busy: DataFrame, least_documents: int, likeness: float) -> DataFrame:
-    """(n_tokens, lead, tokens, template) for the distinct lines of leaves that several lines share.
+    """(n_tokens, lead, shape, template) for the distinct lines of leaves that several lines share.
 
-    A line whose fixed tokens are fewer than ``likeness`` of all is like no other
-    line and has no template.
+    ``template`` stands for the fixed tokens and their places. A line whose fixed
+    tokens are fewer than ``likeness`` of all is like no other line and has none.
     """
-    shapes = stored(busy.groupBy(*LEAF, "tokens").agg(F.count(F.lit(1)).alias("lines")), "line_shapes")
-    often = shapes.where(F.col("lines") >= least_documents).select(*LEAF, "tokens", F.col("tokens").alias("template"))
-    rest = shapes.where(F.col("lines") < least_documents)
-    placed = rest.select(*LEAF, "tokens", "lines", F.posexplode(F.split("tokens", " ")).alias("place", "token"))
-    fixed = shapes.select(*LEAF, "lines", F.posexplode(F.split("tokens", " ")).alias("place", "token")).groupBy(
-        *LEAF, "place", "token"
-    ).agg(F.sum("lines").alias("support")).where(F.col("support") >= least_documents)
-    kept = placed.join(fixed, [*LEAF, "place", "token"]).groupBy(*LEAF, "tokens").agg(
-        F.array_sort(F.collect_list(F.struct("place", "token"))).alias("fixed")
+    counted = busy.groupBy(*LEAF, "tokens").agg(F.count(F.lit(1)).alias("lines"))
+    token_hashes = F.transform(F.split("tokens", " "), lambda t: F.xxhash64(t))
+    shapes = stored(counted.select(*LEAF, "lines", F.xxhash64("tokens").alias("shape"), token_hashes.alias("parts")), "line_shapes")
+    placed = shapes.select(*LEAF, "shape", "lines", F.posexplode("parts").alias("place", "token"))
+    fixed = placed.groupBy(*LEAF, "place", "token").agg(F.sum("lines").alias("support")).where(F.col("support") >= least_documents)
+    kept = placed.where(F.col("lines") < least_documents).join(fixed, [*LEAF, "place", "token"]).groupBy(*LEAF, "shape").agg(
+        F.array_sort(F.collect_list(F.struct("place", "token"))).alias("kept")
     )
-    generalised = kept.where(F.size("fixed") >= F.col("n_tokens") * likeness).select(
-        *LEAF, "tokens", F.to_json("fixed").alias("template")
-    )
-    same_form = often.withColumn(
-        "template", F.to_json(F.transform(F.split("template", " "), lambda t, i: F.struct(i.alias("place"), t.alias("token"))))
-    )
-    return same_form.unionByName(generalised)
+    general = kept.where(F.size("kept") >= F.col("n_tokens") * likeness).select(*LEAF, "shape", F.xxhash64("kept").alias("template"))
+    whole = F.transform("parts", lambda t, i: F.struct(i.alias("place"), t.alias("token")))
+    often = shapes.where(F.col("lines") >= least_documents).select(*LEAF, "shape", F.xxhash64(whole).alias("template"))
+    return often.unionByName(general)
 
 
 def recurring_lines(
-    docs: DataFrame, depth: int = 3, least_tokens: int = 3, least_documents: int = 3, likeness: float = 0.7
+    docs: DataFrame, depth: int = 5, least_tokens: int = 3, least_documents: int = 3, likeness: float = 0.7
 ) -> DataFrame:
     """(doc_id, line_hash) of the lines to drop: all but the first document's of each recurring template."""
     lines = _leaves(docs.where(F.col("text").isNotNull()), depth)
@@ -71,7 +66,9 @@ def recurring_lines(
     busy = stored(lines.join(shared.hint("shuffle_hash"), LEAF, "left_semi"), "line_tree")
     templates = _templates(busy, least_documents, likeness)
     matched = stored(
-        busy.join(templates, [*LEAF, "tokens"]).select("doc_id", "line_hash", "n_tokens", F.xxhash64(*LEAF, "template").alias("template")),
+        busy.withColumn("shape", F.xxhash64("tokens")).drop("tokens").join(templates, [*LEAF, "shape"]).select(
+            "doc_id", "line_hash", "n_tokens", "template"
+        ),
         "line_templates",
     )
     documents = matched.select("n_tokens", "template", "doc_id").distinct()
