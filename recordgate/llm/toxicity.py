@@ -2,7 +2,7 @@
 
 Two zstandard dictionaries are trained, one on ordinary and one on toxic text.
 Both hold the ordinary words seen most; the toxic one also holds the word
-beginnings that are many times more frequent in toxic texts. A text is cut into
+beginnings that are several times more frequent in toxic texts. A text is cut into
 short windows, each is compressed with either dictionary, and the bytes that the
 toxic dictionary saves tell how near the text is to the toxic side. Thresholds
 on these savings are calibrated on labelled texts.
@@ -30,8 +30,8 @@ WINDOW = 60
 #: Bytes that each window ends with and both dictionaries hold: their match pays
 #: for the block's header, so that one further match already shortens it.
 ENDING = bytes(range(1, 32))
-#: Letters of a word beginning, its leading space included; also the shortest match.
-BEGINNING = 5
+#: Bytes of a word beginning, its leading space included; also the shortest match.
+BEGINNING = 6
 #: ASCII bytes that are no letters become spaces.
 LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 
@@ -45,11 +45,11 @@ def beginnings(text: bytes) -> set[bytes]:
     return {(b" " + w + b" ")[:BEGINNING] for w in text.split() if len(w) >= BEGINNING - 2}
 
 
-def train_dictionaries(toxic: list[bytes], ordinary: list[bytes], share: float = 0.01, ratio: float = 20, common: int = 100) -> tuple[bytes, bytes]:
+def train_dictionaries(toxic: list[bytes], ordinary: list[bytes], share: float = 0.03, ratio: float = 6, common: int = 100) -> tuple[bytes, bytes]:
     """Contents of the toxic and the ordinary dictionary.
 
     A beginning counts as toxic if at least ``share`` of the toxic texts, and
-    three, have it, ``ratio`` times the share of the ordinary ones.
+    five, have it, ``ratio`` times the share of the ordinary ones.
     """
     seen, usual, frequent = Counter(), Counter(), Counter()
     for text in toxic:
@@ -59,7 +59,7 @@ def train_dictionaries(toxic: list[bytes], ordinary: list[bytes], share: float =
         frequent.update(set(text.split()))
     marks = [
         b for b, n in seen.items()
-        if n >= max(3, share * len(toxic)) and (usual[b] + 0.5) / max(1, len(ordinary)) < n / len(toxic) / ratio
+        if n >= max(5, share * len(toxic)) and (usual[b] + 0.5) / max(1, len(ordinary)) < n / len(toxic) / ratio
     ]
     base = b" ".join(sorted(frequent, key=lambda w: (frequent[w], w))[-common:]) + ENDING + bytes(range(48, 58))
     return b"\n".join(sorted(marks, key=lambda b: (seen[b], b))) + b"\n" + base, base
