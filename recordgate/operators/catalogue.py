@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordgate.operators.joins import bounded_broadcast
 
 
 def ids_named(catalogue: DataFrame, name: str) -> DataFrame:
@@ -23,7 +22,7 @@ def earliest_named(catalogue: DataFrame, name: str) -> DataFrame:
 
 def records_in(records: DataFrame, dataset_ids: DataFrame) -> DataFrame:
     """Records whose ``dataset_id`` is in ``dataset_ids`` (a small, checked side)."""
-    return records.join(bounded_broadcast(dataset_ids), "dataset_id", "left_semi")
+    return records.join(dataset_ids, "dataset_id", "left_semi")
 
 
 def records_named(records: DataFrame, catalogue: DataFrame, name: str) -> DataFrame:

@@ -53,11 +53,13 @@ def valid_messages(updates: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def value_type(v: Column) -> Column:
-    """Spark type name of a JSON value: boolean, bigint, double, string; null for JSON null."""
+    """Spark type name of a JSON value: boolean, bigint, double, string; null for JSON null.
+
+    Numbers written with a fraction, ``7.0`` too, and integers beyond bigint are double.
+    """
     s = F.schema_of_variant(v)
     return (
         F.when(s.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("bigint"))
-        .when(s.rlike(r"^DECIMAL\(\d+,0\)$"), F.lit("bigint"))
         .when(s.startswith("DECIMAL") | s.isin("DOUBLE", "FLOAT"), F.lit("double"))
         .when(s == "BOOLEAN", F.lit("boolean"))
         .when(s == "VOID", F.lit(None).cast("string"))

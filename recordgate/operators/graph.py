@@ -2,8 +2,7 @@
 
 Edges are distinct ``(actor_code, film_code)`` pairs.  Components come
 from alternating large-star / small-star rounds after each film is
-contracted to a star; co-credited pairs from a split between small and
-large casts.
+contracted to a star; co-credited pairs from a join on the film.
 """
 
 from __future__ import annotations
@@ -22,70 +21,19 @@ def performer_film_edges(credits: DataFrame) -> DataFrame:
     )
 
 
-# Films with more performers than this are "large": their cast's pairs are
-# never all emitted (see :func:`co_credit_pairs`).
-LARGE_CAST = 1000
-
-
-def co_credit_pairs(edges: DataFrame, min_shared: int = 2, large_cast: int = LARGE_CAST) -> DataFrame:
+def co_credit_pairs(edges: DataFrame, min_shared: int = 2) -> DataFrame:
     """(actor_a, actor_b, shared_films) for performer pairs sharing at least ``min_shared`` films.
 
-    Small films (at most ``large_cast`` performers) emit their pairs, which
-    is bounded per film.  Large films never do: a pair that also shares a
-    small film is found there and its large films are counted by
-    intersecting the two performers' (short) lists of large films; a pair
-    sharing only large films shares a pair of them, so grouping performers by
-    pairs of their large films emits exactly such pairs.  Work stays
-    proportional to small casts plus the answer.
+    Performers with fewer films than that cannot be in such a pair and are left
+    out before films are joined with themselves. Work within one film grows with
+    the square of its remaining cast.
     """
-    sizes = edges.groupBy("film_code").agg(F.count(F.lit(1)).alias("_cast"))
-    sized = edges.join(sizes, "film_code")
-    small = sized.where(F.col("_cast") <= large_cast).select("actor_code", "film_code")
-    large = sized.where(F.col("_cast") > large_cast).select("actor_code", "film_code")
-    large_of = large.groupBy("actor_code").agg(F.array_sort(F.collect_set("film_code")).alias("large"))
-
-    a = small.select("film_code", F.col("actor_code").alias("actor_a"))
-    b = small.select("film_code", F.col("actor_code").alias("actor_b"))
-    via_small = (
-        a.join(b, "film_code")
-        .where(F.col("actor_a") < F.col("actor_b"))
-        .groupBy("actor_a", "actor_b")
-        .agg(F.count(F.lit(1)).alias("_small"))
-    )
-    la = large_of.select(F.col("actor_code").alias("actor_a"), F.col("large").alias("_la"))
-    lb = large_of.select(F.col("actor_code").alias("actor_b"), F.col("large").alias("_lb"))
-    shared_large = F.coalesce(F.size(F.array_intersect("_la", "_lb")), F.lit(0))
-    with_small = (
-        via_small.join(la, "actor_a", "left")
-        .join(lb, "actor_b", "left")
-        .select("actor_a", "actor_b", (F.col("_small") + shared_large).alias("shared_films"))
-    )
-
-    film_pairs = large_of.select(
-        "actor_code",
-        F.explode(
-            F.filter(
-                F.flatten(F.transform("large", lambda x: F.transform("large", lambda y: F.array(x, y)))),
-                lambda p: p[0] < p[1],
-            )
-        ).alias("_pair"),
-    )
-    pa = film_pairs.select("_pair", F.col("actor_code").alias("actor_a"))
-    pb = film_pairs.select("_pair", F.col("actor_code").alias("actor_b"))
-    only_large = (
-        pa.join(pb, "_pair")
-        .where(F.col("actor_a") < F.col("actor_b"))
-        .select("actor_a", "actor_b")
-        .distinct()
-        .join(via_small.select("actor_a", "actor_b"), ["actor_a", "actor_b"], "left_anti")
-        .join(la, "actor_a")
-        .join(lb, "actor_b")
-        .select("actor_a", "actor_b", F.size(F.array_intersect("_la", "_lb")).alias("shared_films"))
-    )
-    pairs = with_small.unionByName(only_large)
-    return pairs.where(F.col("shared_films") >= min_shared).select(
-        "actor_a", "actor_b", F.col("shared_films").cast("bigint").alias("shared_films")
-    )
+    films = edges.groupBy("actor_code").agg(F.count(F.lit(1)).alias("_films")).where(F.col("_films") >= min_shared)
+    busy = edges.join(films.select("actor_code"), "actor_code", "left_semi")
+    a = busy.select("film_code", F.col("actor_code").alias("actor_a"))
+    b = busy.select("film_code", F.col("actor_code").alias("actor_b"))
+    pairs = a.join(b, "film_code").where(F.col("actor_a") < F.col("actor_b"))
+    return pairs.groupBy("actor_a", "actor_b").agg(F.count(F.lit(1)).alias("shared_films")).where(F.col("shared_films") >= min_shared)
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:

@@ -1,32 +1,14 @@
-"""Join helpers that keep broadcasts bounded.
-
-A side is broadcast only after its row count is checked against a limit;
-above the limit the plain shuffle join is kept, so a catalogue that grows
-past expectations degrades to a slower plan instead of an executor OOM.
-"""
+"""Pairings of catalogue tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows a catalogue-style side may have and still be broadcast.
-BROADCAST_ROW_LIMIT = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
 
 
-def grid(left: DataFrame, right: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def grid(left: DataFrame, right: DataFrame) -> DataFrame:
     """Every pairing of two catalogue tables (e.g. principals x datasets).
 
     Used only where the result itself is that product, such as a report
-    with a row per principal and dataset, zero counts included.  The
-    smaller side must stay under ``max_rows``; it is broadcast so the
-    larger side is never shuffled.
+    with a row per principal and dataset, zero counts included.
     """
-    return left.crossJoin(bounded_broadcast(right, max_rows))
+    return left.crossJoin(right)

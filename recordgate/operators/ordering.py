@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from recordgate.operators.joins import bounded_broadcast
 from recordgate.session import checkpointed
 
 
@@ -41,7 +40,7 @@ def prefix_max_before(
     )
     local = Window.partitionBy("_range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
     within = ranged.withColumn("_local", F.max(value_col).over(local))
-    joined = within.join(bounded_broadcast(carry), "_range", "left")
+    joined = within.join(F.broadcast(carry), "_range", "left")
     return joined.withColumn(out_col, F.greatest("_carry", "_local")).drop("_range", "_carry", "_local")
 
 
@@ -62,7 +61,7 @@ def global_row_number(df: DataFrame, order_col: str, out_col: str = "row_no", ra
     )
     local = Window.partitionBy("_range").orderBy(order_col)
     numbered = ranged.withColumn("_local", F.row_number().over(local))
-    joined = numbered.join(bounded_broadcast(carry), "_range", "left")
+    joined = numbered.join(F.broadcast(carry), "_range", "left")
     return joined.withColumn(out_col, (F.col("_before") + F.col("_local")).cast("bigint")).drop("_range", "_before", "_local")
 
 
@@ -96,7 +95,7 @@ def previous_in_group(
     numbered = ranged.withColumn("_local_prev", F.lag(value_col).over(local)).withColumn(
         "_local_n", F.row_number().over(local)
     )
-    joined = numbered.join(bounded_broadcast(carry), "_range", "left")
+    joined = numbered.join(F.broadcast(carry), "_range", "left")
     continues = (F.col("_local_n") == 1) & F.col("_carry").isNotNull() & (F.col("_carry._g") == F.col(group_col))
     return (
         joined.withColumn(out_col, F.when(continues, F.col("_carry._v")).otherwise(F.col("_local_prev")))
@@ -135,7 +134,7 @@ def last_value_in_group(
     )
     local = Window.partitionBy("_range", group_col).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
     filled = ranged.withColumn("_local", F.last(value_col, ignorenulls=True).over(local))
-    joined = filled.join(bounded_broadcast(carry), "_range", "left")
+    joined = filled.join(F.broadcast(carry), "_range", "left")
     value = F.coalesce(F.col("_local"), F.when(F.col("_cg") == F.col(group_col), F.col("_cv")))
     return joined.withColumn(out_col, value).drop("_range", "_local", "_cg", "_cv")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from recordgate.functions import labels as L
 from recordgate.operators import access as A
 from recordgate.operators.catalogue import records_named
-from recordgate.operators.joins import bounded_broadcast, grid
+from recordgate.operators.joins import grid
 from recordgate.operators.labelling import label_from_fields
 from recordgate.sinks.store import write_table
 from recordgate.sources import tables as T
@@ -204,7 +204,7 @@ def grant_hygiene_report(spark: SparkSession, folder: str) -> DataFrame:
     grants = T.group_grants(spark, folder)
     known = T.datasets(spark, folder).select("dataset_id", F.lit(True).alias("known"))
     cols = ["group_name", "dataset_id", "permission", "granted_at"]
-    counted = grants.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).join(bounded_broadcast(known), "dataset_id", "left")
+    counted = grants.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).join(known, "dataset_id", "left")
     issues = F.array_compact(
         F.array(
             F.when(F.col("n") > 1, F.lit("duplicate")),

@@ -16,6 +16,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 STORE_CONF = "recordgate.store.dir"
@@ -64,10 +65,14 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_store_dir(spark: SparkSession) -> str:
     """Return the shared store folder, creating a local one only when unset."""
     configured = spark.conf.get(STORE_CONF, None)
+    checkpoint = _checkpoint_dir(spark)
     if configured:
+        if checkpoint is None:
+            spark.sparkContext.setCheckpointDir(configured.rstrip("/") + "/checkpoints")
         return configured.rstrip("/")
-    checkpoint = _checkpoint_dir(spark)
     if checkpoint is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"on a cluster, set spark.checkpoint.dir or {STORE_CONF} to a shared folder")
         checkpoint = tempfile.mkdtemp(prefix="recordgate-ckpt-")
         spark.sparkContext.setCheckpointDir(checkpoint)
     root = checkpoint.rstrip("/") + "/recordgate"
@@ -88,3 +93,8 @@ def checkpointed(df):
     """
     ensure_store_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def absent(error: AnalysisException) -> bool:
+    """Whether a read failed because nothing has been written there yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")

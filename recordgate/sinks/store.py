@@ -29,11 +29,12 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from recordgate.session import ensure_store_dir, run_folder
+from recordgate.session import absent, ensure_store_dir, run_folder
 
 CATALOGUE_SCHEMA = T.StructType(
     [
@@ -85,7 +86,9 @@ class DatasetStore:
     def _parts(self) -> DataFrame:
         try:
             return self.spark.read.schema(CATALOGUE_SCHEMA).parquet(self.catalogue_path)
-        except Exception:
+        except AnalysisException as error:
+            if not absent(error):
+                raise
             return self.spark.createDataFrame([], CATALOGUE_SCHEMA)
 
     def current_parts(self) -> DataFrame:
@@ -120,7 +123,9 @@ class DatasetStore:
                 .parquet(folder)
                 .collect()
             )
-        except Exception:
+        except AnalysisException as error:
+            if not absent(error):
+                raise
             return []
         if not parts:
             return []

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -117,15 +117,39 @@ class UrlBodies(DataSource):
         return _UrlBodyReader(urls, float(self.options.get("timeout", "60")))
 
 
+def _stored_file(spark: SparkSession, url: str) -> tuple[str | None, str | None]:
+    """The file's full name in its Hadoop file system, or why there is none."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(url)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return None, "no such file"
+    return files.makeQualified(path).toString(), None
+
+
+def _plain_path(name: Column) -> Column:
+    """A file name with one slash after the scheme and without escapes, however it was written."""
+    return F.regexp_replace(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), "^([a-z0-9]+):/+", "$1:/")
+
+
 def read_url_bodies(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
-    """(url, body, error) for every URL, read in parallel."""
+    """(url, body, error) for every URL, as the caller wrote it, read in parallel.
+
+    A file that does not exist gives a null body and an error.
+    """
     remote = [u for u in urls if u.startswith(("http://", "https://"))]
     local = [u for u in urls if u not in remote]
     frames = []
     if local:
-        text = spark.read.text(local, wholetext=True)
+        places = [(u, *_stored_file(spark, u)) for u in local]
+        listed = spark.createDataFrame(places, "url string, _file string, error string")
+        present = [f for _, f, error in places if error is None]
+        bodies = (
+            spark.read.text(present, wholetext=True).select(_plain_path(F.col("_metadata.file_path")).alias("_path"), F.col("value").alias("body"))
+            if present
+            else spark.createDataFrame([], "_path string, body string")
+        )
         frames.append(
-            text.select(F.col("_metadata.file_path").alias("url"), F.col("value").alias("body"), F.lit(None).cast("string").alias("error"))
+            listed.withColumn("_path", _plain_path(F.col("_file"))).join(bodies, "_path", "left").select("url", "body", "error")
         )
     if remote:
         spark.dataSource.register(UrlBodies)

@@ -13,8 +13,11 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from recordgate.session import absent
+
 
 def file_stream(spark: SparkSession, folder: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the Parquet files of one table: ``<folder>/<table>.parquet``, a file
@@ -75,5 +78,7 @@ def read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
     """All batch outputs written so far (empty with ``schema`` when none)."""
     try:
         return spark.read.parquet(output)
-    except Exception:
+    except AnalysisException as error:
+        if not absent(error):
+            raise
         return spark.createDataFrame([], schema)

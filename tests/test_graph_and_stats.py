@@ -4,6 +4,8 @@ approximate statistics and the sample."""
 from __future__ import annotations
 
 import math
+
+import pytest
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -69,23 +71,23 @@ def test_sample_size_within_bounds(spark, small):
         assert abs(got.get(d, 0) - 0.01 * total) <= 4 * math.sqrt(0.01 * total) + 3
 
 
-def test_pairs_with_large_casts_match_plain_self_join(spark, small):
+@pytest.mark.parametrize("min_shared", [1, 2])
+def test_pairs_match_plain_self_join(spark, small, min_shared):
     from recordgate.operators import graph as G
 
     edges = G.performer_film_edges(T.film_credits(spark, small))
+    large_cast = spark.createDataFrame([(f"pa{i}", "one large film") for i in range(1200)], "actor_code string, film_code string")
+    edges = edges.unionByName(large_cast) if min_shared == 1 else edges
     plain = (
         edges.alias("a")
         .join(edges.alias("b"), "film_code")
         .where(F.col("a.actor_code") < F.col("b.actor_code"))
         .groupBy(F.col("a.actor_code").alias("actor_a"), F.col("b.actor_code").alias("actor_b"))
         .agg(F.count("*").alias("shared_films"))
-        .where("shared_films >= 2")
+        .where(F.col("shared_films") >= min_shared)
     )
-    want = sorted(map(tuple, plain.collect()))
-    # Casts of 3 or more count as large here, so every path is exercised.
-    for limit in (1, 3, 1000):
-        got = sorted(map(tuple, G.co_credit_pairs(edges, 2, large_cast=limit).collect()))
-        assert got == want, limit
+    got = G.co_credit_pairs(edges, min_shared)
+    assert got.count() == plain.count() > 0 and got.exceptAll(plain).count() == 0
 
 
 def test_components_of_long_chains(spark):

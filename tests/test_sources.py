@@ -75,3 +75,20 @@ def test_url_data_source_reports_unreadable_urls(spark):
     rows = {r.url: r for r in spark.read.format("url_bodies").option("urls", f"{good}\n{missing}").load().collect()}
     assert rows[good].body == CSV_TEXT and rows[good].error is None
     assert rows[missing].body is None and rows[missing].error
+
+
+def test_file_urls_keep_the_callers_spelling(spark, tmp_path):
+    (tmp_path / "two words.csv").write_text("a,b\n1,2\n")
+    urls = [f"file://{tmp_path}/two words.csv", f"file://{tmp_path}/missing.csv"]
+    got = {r.url: (r.body, r.error) for r in files.read_url_bodies(spark, urls).collect()}
+    assert got == {urls[0]: ("a,b\n1,2\n", None), urls[1]: (None, "no such file")}
+
+
+def test_numbers_written_with_a_fraction_are_double(spark):
+    from pyspark.sql import functions as F
+
+    from recordgate.operators.changes import value_type
+
+    texts = ["7", "7.0", "12.5", "12345678901234567890"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", value_type(F.try_parse_json("t")).alias("kind"))
+    assert {r.t: r.kind for r in rows.collect()} == dict(zip(texts, ["bigint", "double", "double", "double"]))
