@@ -12,12 +12,14 @@ newer value, and applying the same messages twice changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ORDER = ["submitted_at", "update_id"]
+# Fields that only the platform sets.
+INTERNAL_FIELDS = ("record_id", "dataset_id", "security_label", "written_at")
 
 # Spark type names for JSON values, by the variant's own type.
 NUMERIC_RANK = {"bigint": 0, "double": 1}
@@ -67,6 +69,13 @@ def value_type(v: Column) -> Column:
     )
 
 
+def plain_text(v: Column) -> Column:
+    """A JSON value as text; whole numbers as plain digits, ``7.0`` as ``7``."""
+    number = F.try_variant_get(v, "$", "double")
+    whole = (value_type(v) == "double") & (number == F.floor(number))
+    return F.when(whole, number.cast("decimal(38,0)").cast("string")).otherwise(F.try_variant_get(v, "$", "string"))
+
+
 def field_values(messages: DataFrame) -> DataFrame:
     """One row per (message, field): ``field``, ``value`` (variant) and ``value_type``."""
     entries = messages.select(
@@ -133,34 +142,57 @@ def merge(
     ``types`` gives the Spark type of every field a message may set
     (existing columns are cast to it when it is wider).  Fields no message
     sets keep their values; fields a message sets to null become null.
+    Keys without an entry in ``types`` are passed over.
     """
-    values = field_values(messages)
-    last = latest_values(values)
+    last = latest_values(field_values(messages))
     fields = sorted(types)
     pivoted = (
         last.groupBy("record_id")
         .pivot("field", fields)
         .agg(F.first(F.struct(F.lit(True).alias("set"), F.col("value"))))
     ) if fields else last.select("record_id").distinct()
-    changed = pivoted.join(latest_labels(messages), "record_id", "full")
-    renamed = changed.select(
-        "record_id", F.col("new_label").alias("_new_label"), *[F.col(f"`{f}`").alias(f"_chg_{f}") for f in fields]
-    )
-    out = records.join(renamed, "record_id", "left")
-    for f in fields:
-        target = "string" if types[f] == "void" else types[f]
-        new_value = F.try_variant_get(F.col(f"_chg_{f}.value"), "$", target)
-        old_value = F.col(f"`{f}`").cast(target) if f in records.columns else F.lit(None).cast(target)
-        out = out.withColumn(f, F.when(F.col(f"_chg_{f}").isNotNull(), new_value).otherwise(old_value))
-    out = out.withColumn(label_col, F.coalesce(F.col("_new_label"), F.col(label_col)))
-    return out.drop("_new_label", *[f"_chg_{f}" for f in fields])
-
-
-def merged_types(records: DataFrame, observed: Mapping[str, str]) -> dict[str, str]:
-    """Field types for :func:`merge`: each observed type joined with the column's current type."""
+    new_values = {f: f"_chg_{i}" for i, f in enumerate(fields)}
+    changed = pivoted.toDF("record_id", *new_values.values()).join(latest_labels(messages), "record_id", "full")
+    joined = records.join(changed, "record_id", "left")
+
+    def merged(field: str) -> Column:
+        target = "string" if types[field] == "void" else types[field]
+        change = F.col(new_values[field])
+        old_value = F.col(quoted(field)) if field in records.columns else F.lit(None)
+        return F.when(change.isNotNull(), F.try_variant_get(change["value"], "$", target)).otherwise(old_value.cast(target))
+
+    kept = [F.col(quoted(c)) for c in records.columns if c not in types and c != label_col]
+    label = F.coalesce("new_label", F.col(label_col)).alias(label_col)
+    return joined.select(*kept, label, *[merged(f).alias(f) for f in fields])
+
+
+def quoted(name: str) -> str:
+    """A column name that holds dots or other signs, as Spark reads it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def settable(observed: Mapping[str, str], columns: Iterable[str]) -> dict[str, str]:
+    """The fields of ``observed`` that a change message may set.
+
+    Internal fields cannot be set, nor can a field whose name differs only by
+    case from a column or from another field (the first in order counts).
+    """
+    taken = {c.lower(): c for c in columns}
+    out = {}
+    for field in sorted(observed):
+        if field.lower() not in INTERNAL_FIELDS and taken.setdefault(field.lower(), field) == field:
+            out[field] = observed[field]
+    return out
+
+
+def merged_types(records: DataFrame, observed: Mapping[str, str], declared: Iterable[str] = ()) -> dict[str, str]:
+    """Field types for :func:`merge`: each observed type joined with the column's current type.
+
+    ``declared`` names further columns that the merged table will have.
+    """
     current = {f.name: f.dataType.simpleString() for f in records.schema.fields}
     out = {}
-    for field, t in observed.items():
+    for field, t in settable(observed, [*current, *declared]).items():
         existing = current.get(field)
         if existing is None or t == "void":
             out[field] = existing or t

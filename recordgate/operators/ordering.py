@@ -65,6 +65,26 @@ def global_row_number(df: DataFrame, order_col: str, out_col: str = "row_no", ra
     return joined.withColumn(out_col, (F.col("_before") + F.col("_local")).cast("bigint")).drop("_range", "_before", "_local")
 
 
+def row_number_in_group(
+    df: DataFrame, group_cols: list[str], order_cols: list[str], out_col: str = "position", ranges: int | None = None
+) -> DataFrame:
+    """Add ``out_col``: 1-based position of each row within its group, in ``order_cols`` order.
+
+    ``(group, order...)`` must be unique.  A large group spreads over several
+    ranges; a range adds the rows that its first group has in earlier ranges.
+    """
+    n = ranges or _ranges(df)
+    ranged = checkpointed(df.repartitionByRange(n, *group_cols, *order_cols).withColumn("_range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranged.groupBy("_range", *group_cols).agg(F.count(F.lit(1)).alias("_size"))
+    # At most one group per range continues from earlier ranges.
+    carry = sizes.withColumn("_before", F.sum("_size").over(earlier)).where(F.col("_before").isNotNull()).drop("_size")
+    numbered = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range", *group_cols).orderBy(*order_cols)))
+    joined = numbered.join(F.broadcast(carry), ["_range", *group_cols], "left")
+    position = F.coalesce("_before", F.lit(0)) + F.col("_local")
+    return joined.withColumn(out_col, position.cast("bigint")).drop("_range", "_before", "_local")
+
+
 def previous_in_group(
     df: DataFrame,
     group_col: str,

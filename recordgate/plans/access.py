@@ -253,3 +253,77 @@ def order_status_visible_counts(
     labelled = label_from_fields(orders, ["o_orderpriority"], parser="simple-parser", policy="drop")
     visible = A.visible_records(labelled, reader, label_col="_label")
     return visible.groupBy("o_orderstatus").agg(F.count(F.lit(1)).alias("count"))
+
+
+def principal_label_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per active principal and workspace: distinct labels it can read, and the records behind them."""
+    credits = T.film_credits(spark, folder).select("dataset_id", F.trim("security_label").alias("label"))
+    workspaces = T.datasets(spark, folder).select("dataset_id", "workspace_id")
+    counts = write_table(
+        spark,
+        A.label_counts(credits, ["dataset_id"], "label")
+        .join(workspaces, "dataset_id")
+        .groupBy("workspace_id", "label")
+        .agg(F.sum("n").alias("n")),
+        "workspace-labels",
+    )
+    active = A.active_principals(T.principals(spark, folder))
+    closed = counts.where(~L.is_blank("label"))
+    seen = A.principal_visible_labels(closed.select("label").distinct(), A.principal_attributes(active))
+    labelled = closed.join(seen, "label").select("principal_id", "workspace_id", "n")
+    open_ = grid(active.select("principal_id"), counts.where(L.is_blank("label")).select("workspace_id", "n"))
+    return labelled.unionByName(open_).groupBy("principal_id", "workspace_id").agg(
+        F.count(F.lit(1)).alias("labels"), F.sum("n").alias("records")
+    )
+
+
+def request_access_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged requests whose principal had no right to reach the dataset when it asked, with the reason."""
+    principals = T.principals(spark, folder)
+    grants = T.group_grants(spark, folder)
+    usable = grants.where(F.lower(F.trim("permission")).isin(*A.VALID_PERMISSIONS))
+    since = (
+        A.principal_groups(principals)
+        .join(usable, "group_name")
+        .groupBy("principal_id", "dataset_id")
+        .agg(F.min("granted_at").alias("granted_at"))
+    )
+    known = principals.select("principal_id", "revoked_at", F.lit(True).alias("known"))
+    asked = T.query_requests(spark, folder).select("request_id", "principal_id", "dataset_id", "requested_at")
+    reason = (
+        F.when(F.col("known").isNull(), F.lit("unknown"))
+        .when(F.col("revoked_at") <= F.col("requested_at"), F.lit("revoked"))
+        .when(F.col("granted_at").isNull() | (F.col("granted_at") > F.col("requested_at")), F.lit("no_grant"))
+    )
+    judged = asked.join(known, "principal_id", "left").join(since, ["principal_id", "dataset_id"], "left")
+    return judged.select("request_id", "principal_id", "dataset_id", reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def update_permission_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Change messages whose sender may not see the record or may not write to its dataset."""
+    principals = T.principals(spark, folder)
+    credits = T.film_credits(spark, folder).select("record_id", "dataset_id", F.col("security_label").alias("label"))
+    updates = T.record_updates(spark, folder).select("update_id", "record_id", "principal_id").dropDuplicates(["update_id"])
+    sent = updates.join(credits, "record_id")
+    known = principals.select("principal_id", F.lit(True).alias("known"))
+    labels = sent.where(~L.is_blank("label")).select("label").distinct()
+    seen = A.principal_visible_labels(labels, A.principal_attributes(principals)).withColumn("seen", F.lit(True))
+    writable = (
+        A.principal_dataset_permissions(principals, T.group_grants(spark, folder))
+        .where(F.col("permission").isin("write", "admin"))
+        .select("principal_id", "dataset_id", F.lit(True).alias("can_write"))
+        .distinct()
+    )
+    rights = (
+        sent.join(known, "principal_id", "left")
+        .join(seen, ["principal_id", "label"], "left")
+        .join(writable, ["principal_id", "dataset_id"], "left")
+    )
+    open_to_known = F.col("known").isNotNull() & F.coalesce(L.is_blank("label"), F.lit(False))
+    return rights.select(
+        "update_id",
+        "record_id",
+        "principal_id",
+        (F.col("seen").isNotNull() | open_to_known).alias("can_see"),
+        F.col("can_write").isNotNull().alias("can_write"),
+    ).where(~(F.col("can_see") & F.col("can_write")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from recordgate.operators.labelling import (
     label_from_fields,
     value_map,
 )
-from recordgate.session import run_folder
+from recordgate.session import absent, run_folder
 from recordgate.sinks.store import DatasetStore
 from recordgate.sources import tables as T
 
@@ -97,8 +98,9 @@ def record_new_attributes(spark: SparkSession, records: DataFrame, principals: D
     try:
         known = spark.read.parquet(path).select("attribute")
         fresh = fresh.join(known, "attribute", "left_anti")
-    except Exception:
-        pass
+    except AnalysisException as error:
+        if not absent(error):
+            raise
     fresh.withColumn("first_seen_at", F.localtimestamp()).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordgate.operators import access as A
 from recordgate.operators import records as R
 from recordgate.operators.catalogue import earliest_named, records_in, records_named
+from recordgate.operators.ordering import row_number_in_group
 from recordgate.session import run_folder
 from recordgate.sinks.store import write_table
 from recordgate.sources import tables as T
@@ -64,3 +66,34 @@ def export_visible_records_json(
     R.scan_as_records(visible, ["record_id", *T.CREDIT_USER_FIELDS]).write.text(path)
     lines = spark.read.text(path)
     return lines.select(F.get_json_object("value", "$.record_id").alias("record_id"), F.col("value").alias("json"))
+
+
+def _batch_receipt(batch: pd.DataFrame) -> pd.DataFrame:
+    """Size and ends of one local batch."""
+    ids = batch["record_id"]
+    return pd.DataFrame(
+        {
+            "dataset_id": batch["dataset_id"].iloc[:1],
+            "batch_no": batch["batch_no"].iloc[:1],
+            "records": len(batch),
+            "cells": batch[T.CREDIT_USER_FIELDS].size,
+            "first_record_id": min(ids),
+            "last_record_id": max(ids),
+        }
+    )
+
+
+def dataset_batch_read(
+    spark: SparkSession,
+    folder: str,
+    batch_size: int = READ_BATCH,
+    deliver: Callable[[pd.DataFrame], pd.DataFrame] = _batch_receipt,
+) -> DataFrame:
+    """Hand every credit dataset to ``deliver`` as local pandas tables of
+    ``batch_size`` records in record id order; by default reports each batch's
+    size and the record id after which reading resumes."""
+    credits = T.film_credits(spark, folder).select("dataset_id", "record_id", *T.CREDIT_USER_FIELDS)
+    numbered = row_number_in_group(credits, ["dataset_id"], ["record_id"], "position")
+    batches = numbered.withColumn("batch_no", F.floor((F.col("position") - 1) / F.lit(batch_size)).cast("bigint"))
+    schema = "dataset_id string, batch_no bigint, records bigint, cells bigint, first_record_id string, last_record_id string"
+    return batches.drop("position").groupBy("dataset_id", "batch_no").applyInPandas(deliver, schema)

@@ -183,7 +183,7 @@ def stream_record_upserts(spark: SparkSession, folder: str, state: str | None =
     ).drop("batch")
     messages = C.parsed(kept)
     rows = C.field_types(C.field_values(messages)).collect()
-    types = C.merged_types(credits, {r["field"]: C.join_types(list(r["types"])) for r in rows})
+    types = C.merged_types(credits, {r["field"]: C.join_types(list(r["types"])) for r in rows}, ["updated"])
     types["votes"] = C.join_types([types.get("votes", "bigint"), "double"])
     types.setdefault("updated", "boolean")
     types.setdefault("rating", "double")
