@@ -124,7 +124,6 @@ def benchmark_matches(
     judged = docs.select("doc_id", "text").join(found, "doc_id", "left").select(
         "doc_id", _words(F.col("text")).alias("text_words"), "found"
     )
-    nothing = F.array().cast("array<struct<item_id:bigint,start:int,length:int>>")
     return judged.select(
         "doc_id",
         F.size("text_words").cast("bigint").alias("n_words"),
