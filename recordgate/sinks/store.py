@@ -34,6 +34,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from recordgate.operators.records import widened_types
 from recordgate.session import absent, ensure_store_dir, run_folder
 
 CATALOGUE_SCHEMA = T.StructType(
@@ -154,10 +155,17 @@ class DatasetStore:
         return dataset_id
 
     def append(self, df: DataFrame, dataset_id: str, batch_size: int | None = None) -> DataFrame:
-        """Append records to an existing dataset; returns the write receipt."""
+        """Append records to an existing dataset; returns the write receipt.
+
+        Integers that meet decimals become double, for which stored integers are
+        written anew; other conflicts of types raise before anything is written.
+        """
+        stored = self.read(dataset_id)
+        casts = {name: F.col(name).cast(t) for name, t in widened_types(stored, df).items()}
+        df = df.withColumns(casts)
+        if any(stored.schema[name].dataType != T.DoubleType() for name in casts):
+            self.replace(stored.withColumns(casts), dataset_id)
         current = self._current(dataset_id)
-        if not current:
-            raise KeyError(f"unknown dataset {dataset_id}")
         path = self._write(df, "datasets-parts", batch_size)
         self._register_one(dataset_id, current[0]["dataset_name"], current[0]["workspace_id"], current[0]["version"], path)
         return receipt_of(self.spark, path).drop("dataset_id")
