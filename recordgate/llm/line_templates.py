@@ -1,9 +1,9 @@
 """Lines that recur across documents, found with a log-template tree.
 
 The tree has a fixed depth: lines branch by their number of tokens and then by
-their leading tokens, tokens with digits counting as one wildcard. Inside a leaf
-a token is part of a template if it stands at its place in enough lines; other
-tokens are variable fields. A line whose template recurs in enough documents is
+their leading tokens, tokens with digits counting as one wildcard. Lines of a
+leaf that agree in most of their tokens share a template; the tokens in which they
+differ are variable fields. A line whose template recurs in enough documents is
 boilerplate: it stays in the first of them and is dropped from the others.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordgate.llm.common import only_columns_of, stored
+from recordgate.operators.graph import connected_components
 from recordgate.sources.tables import table
 
 WILDCARD = "<*>"
@@ -36,24 +37,33 @@ def _leaves(docs: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _templates(busy: DataFrame, least_documents: int, likeness: float) -> DataFrame:
-    """(n_tokens, lead, shape, template) for the distinct lines of leaves that several lines share.
+def _templates(busy: DataFrame, likeness: float) -> DataFrame:
+    """(shape, template) for the distinct lines ``shape`` of ``busy``; ``mixed`` marks leaves of several.
 
-    ``template`` stands for the fixed tokens and their places. A line whose fixed
-    tokens are fewer than ``likeness`` of all is like no other line and has none.
+    Lines of a leaf have one template if they agree in at least ``likeness`` of
+    their tokens, or a chain of such lines joins them. Each line is compared with
+    the most and the least frequent line that have the same token at the same
+    place, for every place, so that the work grows with the text and not with
+    pairs of lines.
     """
-    counted = busy.groupBy(*LEAF, "tokens").agg(F.count(F.lit(1)).alias("lines"))
+    counted = busy.groupBy(*LEAF, "mixed", "tokens").agg(F.count(F.lit(1)).alias("lines"))
     token_hashes = F.transform(F.split("tokens", " "), lambda t: F.xxhash64(t))
-    shapes = stored(counted.select(*LEAF, "lines", F.xxhash64("tokens").alias("shape"), token_hashes.alias("parts")), "line_shapes")
-    placed = shapes.select(*LEAF, "shape", "lines", F.posexplode("parts").alias("place", "token"))
-    fixed = placed.groupBy(*LEAF, "place", "token").agg(F.sum("lines").alias("support")).where(F.col("support") >= least_documents)
-    kept = placed.where(F.col("lines") < least_documents).join(fixed, [*LEAF, "place", "token"]).groupBy(*LEAF, "shape").agg(
-        F.array_sort(F.collect_list(F.struct("place", "token"))).alias("kept")
+    shapes = stored(counted.select(*LEAF, "mixed", "lines", F.xxhash64("tokens").alias("shape"), token_hashes.alias("parts")), "line_shapes")
+    placed = shapes.where("mixed").select(*LEAF, "shape", "lines", F.posexplode("parts").alias("place", "token")).select(
+        "shape", "lines", F.xxhash64(*LEAF, "place", "token").alias("spot")
     )
-    general = kept.where(F.size("kept") >= F.col("n_tokens") * likeness).select(*LEAF, "shape", F.xxhash64("kept").alias("template"))
-    whole = F.transform("parts", lambda t, i: F.struct(i.alias("place"), t.alias("token")))
-    often = shapes.where(F.col("lines") >= least_documents).select(*LEAF, "shape", F.xxhash64(whole).alias("template"))
-    return often.unionByName(general)
+    rank = F.struct("lines", "shape")
+    ends = placed.groupBy("spot").agg(F.max(rank)["shape"].alias("most"), F.min(rank)["shape"].alias("least")).where("most != least")
+    met = placed.join(ends, "spot").select("shape", F.explode(F.array("most", "least")).alias("head")).where("shape != head").distinct()
+    agreeing = F.size(F.filter(F.zip_with("parts", "head_parts", lambda a, b: a == b), lambda same: same))
+    links = (
+        met.join(shapes.select("shape", "n_tokens", "parts"), "shape")
+        .join(shapes.select(F.col("shape").alias("head"), F.col("parts").alias("head_parts")), "head")
+        .where(agreeing >= F.col("n_tokens") * likeness)
+        .select(F.col("shape").alias("u"), F.col("head").alias("v"))
+    )
+    joined = connected_components(links)
+    return shapes.join(joined, shapes["shape"] == joined["node"], "left").select("shape", F.coalesce("component", "shape").alias("template"))
 
 
 def recurring_lines(
@@ -61,12 +71,13 @@ def recurring_lines(
 ) -> DataFrame:
     """(doc_id, line_hash) of the lines to drop: all but the first document's of each recurring template."""
     lines = _leaves(docs.where(F.col("text").isNotNull()), depth)
-    sizes = lines.groupBy(*LEAF).agg(F.count(F.lit(1)).alias("lines"), F.min("n_tokens").alias("length"))
-    shared = stored(sizes.where((F.col("lines") >= least_documents) & (F.col("length") >= least_tokens)).select(*LEAF), "shared_leaves")
-    busy = stored(lines.join(shared.hint("shuffle_hash"), LEAF, "left_semi"), "line_tree")
-    templates = _templates(busy, least_documents, likeness)
+    shape = F.xxhash64("tokens")
+    sizes = lines.groupBy(*LEAF).agg(F.count(F.lit(1)).alias("lines"), (F.min(shape) != F.max(shape)).alias("mixed"), F.min("n_tokens").alias("length"))
+    shared = stored(sizes.where((F.col("lines") >= least_documents) & (F.col("length") >= least_tokens)).select(*LEAF, "mixed"), "shared_leaves")
+    busy = stored(lines.join(shared.hint("shuffle_hash"), LEAF), "line_tree")
+    templates = _templates(busy, likeness)
     matched = stored(
-        busy.withColumn("shape", F.xxhash64("tokens")).drop("tokens").join(templates, [*LEAF, "shape"]).select(
+        busy.withColumn("shape", shape).drop("tokens").join(templates, "shape").select(
             "doc_id", "line_hash", "n_tokens", "template"
         ),
         "line_templates",

@@ -130,3 +130,19 @@ def test_fingerprints_follow_the_edit(docs):
     assert rows[4].fingerprint == rows[5].fingerprint and rows[4].near_next == 1.0
     assert rows[7].near_edited > rows[7].near_next
     assert match_fingerprints.edited_fingerprints(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n", [200, 20000])
+def test_variable_fields_recur_however_many_lines_there_are(spark, n):
+    # Made-up lines with two fields of 300 values each.
+    values = [f"{a}{b}" for a in "abcdefghijklmnopqrst" for b in "abcdefghijklmno"]
+    rows = [(i, f"Our library has lent {values[i * 7 % 300]} the book {values[i * i % 300]} until next week") for i in range(n)]
+    got = line_templates.recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert got.select("doc_id").distinct().count() == n - 1
+
+
+def test_changed_copies_follow_the_frequent_line(spark):
+    line = [f"w{chr(97 + i)}" for i in range(20)]
+    changed = [" ".join([*line[:i], "other" + "abcdef"[i - 10], *line[i + 1 :]]) for i in range(10, 16)]
+    docs = spark.createDataFrame(list(enumerate([" ".join(line)] * 5 + changed)), "doc_id bigint, text string")
+    assert {r.doc_id for r in line_templates.recurring_lines(docs).collect()} == set(range(1, 11))
