@@ -67,13 +67,17 @@ def _templates(busy: DataFrame, likeness: float) -> DataFrame:
 
 
 def recurring_lines(
-    docs: DataFrame, depth: int = 5, least_tokens: int = 3, least_documents: int = 3, likeness: float = 0.7
+    docs: DataFrame, depth: int = 5, least_tokens: int = 3, least_documents: int = 3, likeness: float = 0.7, long_tokens: int = 50
 ) -> DataFrame:
-    """(doc_id, line_hash) of the lines to drop: all but the first document's of each recurring template."""
+    """(doc_id, line_hash) of the lines to drop: all but the first document's of each recurring template.
+
+    Templates recur from ``least_documents`` on, those of more than ``long_tokens`` tokens from two.
+    """
+    enough = F.when(F.col("n_tokens") > long_tokens, F.least(F.lit(2), F.lit(least_documents))).otherwise(least_documents)
     lines = _leaves(docs.where(F.col("text").isNotNull()), depth)
     shape = F.xxhash64("tokens")
     sizes = lines.groupBy(*LEAF).agg(F.count(F.lit(1)).alias("lines"), (F.min(shape) != F.max(shape)).alias("mixed"), F.min("n_tokens").alias("length"))
-    shared = stored(sizes.where((F.col("lines") >= least_documents) & (F.col("length") >= least_tokens)).select(*LEAF, "mixed"), "shared_leaves")
+    shared = stored(sizes.where((F.col("lines") >= enough) & (F.col("length") >= least_tokens)).select(*LEAF, "mixed"), "shared_leaves")
     busy = stored(lines.join(shared.hint("shuffle_hash"), LEAF), "line_tree")
     templates = _templates(busy, likeness)
     matched = stored(
@@ -85,7 +89,7 @@ def recurring_lines(
     documents = matched.select("n_tokens", "template", "doc_id").distinct()
     recurring = documents.groupBy("n_tokens", "template").agg(
         F.count(F.lit(1)).alias("documents"), F.min("doc_id").alias("first_doc")
-    ).where(F.col("documents") >= least_documents)
+    ).where(F.col("documents") >= enough)
     return (
         matched.join(stored(recurring, "recurring_templates"), ["n_tokens", "template"])
         .where(F.col("doc_id") > F.col("first_doc"))
@@ -96,8 +100,9 @@ def recurring_lines(
 def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """The rows and columns of ``docs``, and ``n_dropped``; ``text`` has lost its recurring lines.
 
-    Lines count as recurring from three documents on, and only with three or more
-    tokens; the document with the smallest id keeps them. ``n_chars``, where there
+    Lines count as recurring from three documents on, lines of more than 50 tokens
+    from two, and only with three or more tokens; the document with the smallest id
+    keeps them. ``n_chars``, where there
     is such a column, follows the text.
 
     Null texts stay null, and a text of which every line recurs becomes empty.

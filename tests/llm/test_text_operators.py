@@ -146,3 +146,10 @@ def test_changed_copies_follow_the_frequent_line(spark):
     changed = [" ".join([*line[:i], "other" + "abcdef"[i - 10], *line[i + 1 :]]) for i in range(10, 16)]
     docs = spark.createDataFrame(list(enumerate([" ".join(line)] * 5 + changed)), "doc_id bigint, text string")
     assert {r.doc_id for r in line_templates.recurring_lines(docs).collect()} == set(range(1, 11))
+
+
+def test_long_lines_recur_from_two_documents_on(spark):
+    words = [f"w{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(51)]
+    texts = [" ".join(words), " ".join(words), " ".join(words[:50]), " ".join(words[:50])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [r.doc_id for r in line_templates.recurring_lines(docs).collect()] == [1]
