@@ -10,7 +10,7 @@ those with four or more are compared bit by bit.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pandas as pd
@@ -40,7 +40,7 @@ def simhash(text: str | None, shingle: int = 4) -> int:
     parts = zip(*(words[i:] for i in range(shingle))) if len(words) >= shingle else iter([words])
     total, ones = 0, np.zeros(64, np.int64)
     hashes = (xxhash.xxh64_intdigest(b" ".join(p), 42) for p in parts)
-    while (block := np.fromiter((h for h, _ in zip(hashes, range(BLOCK))), ">u8")).size:
+    while (block := np.fromiter(islice(hashes, BLOCK), ">u8")).size:
         total += block.size
         ones += np.unpackbits(block.view(np.uint8)).reshape(-1, 64).sum(0, dtype=np.uint32)
         if block.size < BLOCK:

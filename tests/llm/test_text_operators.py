@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 from itertools import combinations
 
+import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from recordgate.llm import decontamination, line_templates, match_fingerprints, mixture, near_duplicates
@@ -153,3 +155,10 @@ def test_long_lines_recur_from_two_documents_on(spark):
     texts = [" ".join(words), " ".join(words), " ".join(words[:50]), " ".join(words[:50])]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     assert [r.doc_id for r in line_templates.recurring_lines(docs).collect()] == [1]
+
+
+def test_fingerprint_covers_every_word_of_a_long_text():
+    words = [f"0x{i}" for i in range(70000)]
+    hashes = np.array([xxhash.xxh64_intdigest(" ".join(words[i : i + 4]).encode(), 42) for i in range(len(words) - 3)], np.uint64)
+    ones = [int((hashes >> np.uint64(b) & np.uint64(1)).sum()) for b in range(64)]
+    assert near_duplicates.simhash(" ".join(words)) % 2**64 == sum(1 << b for b in range(64) if 2 * ones[b] > len(hashes))
