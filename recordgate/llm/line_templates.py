@@ -18,6 +18,8 @@ from recordgate.sources.tables import table
 
 WILDCARD = "<*>"
 LEAF = ["n_tokens", "lead"]
+#: Equal leading tokens from which on a line's other tokens need not agree by themselves.
+SAME_START = 5
 
 
 def _tokens(line: Column) -> Column:
@@ -37,11 +39,13 @@ def _leaves(docs: DataFrame, depth: int) -> DataFrame:
     )
 
 
-def _templates(busy: DataFrame, likeness: float) -> DataFrame:
+def _templates(busy: DataFrame, depth: int, likeness: float) -> DataFrame:
     """(shape, template) for the distinct lines ``shape`` of ``busy``; ``mixed`` marks leaves of several.
 
     Lines of a leaf have one template if they agree in at least ``likeness`` of
-    their tokens, or a chain of such lines joins them. Each line is compared with
+    their tokens, or a chain of such lines joins them. If they differ within the
+    first tokens, those after the ``depth`` tokens that all lines of the leaf share
+    must agree as much, or short lines would be alike by their lead alone. Each line is compared with
     the most and the least frequent line that have the same token at the same
     place, for every place, so that the work grows with the text and not with
     pairs of lines.
@@ -55,11 +59,16 @@ def _templates(busy: DataFrame, likeness: float) -> DataFrame:
     rank = F.struct("lines", "shape")
     ends = placed.groupBy("spot").agg(F.max(rank)["shape"].alias("most"), F.min(rank)["shape"].alias("least")).where("most != least")
     met = placed.join(ends, "spot").select("shape", F.explode(F.array("most", "least")).alias("head")).where("shape != head").distinct()
-    agreeing = F.size(F.filter(F.zip_with("parts", "head_parts", lambda a, b: a == b), lambda same: same))
+    same = F.zip_with("parts", "head_parts", lambda a, b: a == b)
+
+    def agree(tokens: Column, n: Column) -> Column:
+        return F.size(F.filter(tokens, lambda t: t)) >= n * likeness
+
+    start, rest = F.slice(same, 1, SAME_START), F.slice(same, depth + 1, F.greatest(F.col("n_tokens") - depth, F.lit(0)))
     links = (
         met.join(shapes.select("shape", "n_tokens", "parts"), "shape")
         .join(shapes.select(F.col("shape").alias("head"), F.col("parts").alias("head_parts")), "head")
-        .where(agreeing >= F.col("n_tokens") * likeness)
+        .where(agree(same, F.col("n_tokens")) & (F.forall(start, lambda t: t) | agree(rest, F.col("n_tokens") - depth)))
         .select(F.col("shape").alias("u"), F.col("head").alias("v"))
     )
     joined = connected_components(links)
@@ -67,7 +76,7 @@ def _templates(busy: DataFrame, likeness: float) -> DataFrame:
 
 
 def recurring_lines(
-    docs: DataFrame, depth: int = 5, least_tokens: int = 3, least_documents: int = 3, likeness: float = 0.7, long_tokens: int = 50
+    docs: DataFrame, depth: int = 3, least_tokens: int = 3, least_documents: int = 3, likeness: float = 0.7, long_tokens: int = 50
 ) -> DataFrame:
     """(doc_id, line_hash) of the lines to drop: all but the first document's of each recurring template.
 
@@ -79,7 +88,7 @@ def recurring_lines(
     sizes = lines.groupBy(*LEAF).agg(F.count(F.lit(1)).alias("lines"), (F.min(shape) != F.max(shape)).alias("mixed"), F.min("n_tokens").alias("length"))
     shared = stored(sizes.where((F.col("lines") >= enough) & (F.col("length") >= least_tokens)).select(*LEAF, "mixed"), "shared_leaves")
     busy = stored(lines.join(shared.hint("shuffle_hash"), LEAF), "line_tree")
-    templates = _templates(busy, likeness)
+    templates = _templates(busy, depth, likeness)
     matched = stored(
         busy.withColumn("shape", shape).drop("tokens").join(templates, "shape").select(
             "doc_id", "line_hash", "n_tokens", "template"

@@ -162,3 +162,9 @@ def test_fingerprint_covers_every_word_of_a_long_text():
     hashes = np.array([xxhash.xxh64_intdigest(" ".join(words[i : i + 4]).encode(), 42) for i in range(len(words) - 3)], np.uint64)
     ones = [int((hashes >> np.uint64(b) & np.uint64(1)).sum()) for b in range(64)]
     assert near_duplicates.simhash(" ".join(words)) % 2**64 == sum(1 << b for b in range(64) if 2 * ones[b] > len(hashes))
+
+
+def test_the_fourth_word_can_be_a_variable_field(spark):
+    rows = [(i, f"This page was {w} by our own friendly staff") for i, w in enumerate(["written", "checked", "printed", "sent"])]
+    got = line_templates.recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert {r.doc_id for r in got.collect()} == {1, 2, 3}
