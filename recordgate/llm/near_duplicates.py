@@ -49,14 +49,14 @@ def simhash(text: str | None, shingle: int = 4) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
-    """(doc_id, bits): the fingerprint of each whole text."""
+    """(doc_id, text_hash, bits): the fingerprint of each whole text."""
 
     @F.pandas_udf("bigint")
     def bits(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in texts:
             yield batch.map(lambda t: simhash(t, shingle)).astype("int64")
 
-    return docs.select("doc_id", bits("text").alias("bits"))
+    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), bits("text").alias("bits"))
 
 
 def _byte_triples() -> list[tuple[int, ...]]:
@@ -126,31 +126,39 @@ def _grouped(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return nodes.join(reached, nodes[node] == reached["_of"], "left").withColumn("group", F.coalesce("_to", node)).drop("_of", "_to")
 
 
+def _components(prints: DataFrame, distance: int) -> DataFrame:
+    """(bits, group, first) for each distinct fingerprint of ``prints``.
+
+    ``group`` is the same for all fingerprints that links join, and ``first`` the
+    smallest (no_id, doc_id, text_hash) with these bits; null ids come last.
+    """
+    if not 0 <= distance <= 4:
+        raise ValueError("the byte lists find fingerprints at most 4 bits apart")
+    row = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    nodes = stored(prints.groupBy("bits").agg(F.min(row).alias("first")).withColumn("node", F.col("bits")), "distinct_fingerprints")
+    grouped = _grouped(nodes, "node", _dense_links(nodes)) if distance == 4 else nodes.withColumn("group", F.col("node"))
+    grouped = stored(grouped, "fingerprint_groups")
+    found = _grouped(grouped.withColumnRenamed("group", "dense"), "dense", _sparse_links(grouped, distance))
+    return stored(found.select("bits", "group", "first"), "fingerprint_components")
+
+
 def near_duplicate_components(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) for each row of ``docs``.
 
     Fingerprints link at ``distance`` (0 to 4) or fewer differing bits;
     ``component_id`` is the smallest doc_id reachable over links, the document's
-    own included. Equal fingerprints are compared once, however many documents
-    have them.
+    own included, and null if no document reached has an id. Equal fingerprints are
+    compared once, however many documents have them.
 
     Null and empty texts have fingerprint zero and link like any other. Repeated
-    rows get the same result; other columns are ignored.
+    rows get the same result; rows that share an id but not a text are told apart
+    by their text. Other columns are ignored.
     """
-    if not 0 <= distance <= 4:
-        raise ValueError("the byte lists find fingerprints at most 4 bits apart")
     prints = stored(fingerprints(docs, shingle), "fingerprints")
-    nodes = prints.groupBy("bits").agg(F.min("doc_id").alias("node"))
-    if distance == 4:
-        nodes = stored(nodes, "distinct_fingerprints")
-        nodes = _grouped(nodes, "node", _dense_links(nodes))
-    else:
-        nodes = nodes.withColumn("group", F.col("node"))
-    nodes = stored(nodes, "fingerprint_groups")
-    found = _grouped(nodes.withColumnRenamed("group", "dense"), "dense", _sparse_links(nodes, distance))
-    return prints.join(stored(found.select("bits", "group"), "fingerprint_components"), "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), F.col("group").alias("component_id")
-    )
+    found = _components(prints, distance)
+    smallest = found.groupBy("group").agg(F.min("first")["doc_id"].alias("component_id"))
+    named = stored(found.join(smallest, "group").select("bits", "component_id"), "named_components")
+    return prints.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,6 +167,14 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, of each group of near copies."""
-    kept = near_duplicate_components(docs).where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return only_columns_of(docs, docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    """``docs`` with one row of each group of near copies.
+
+    It is the row with the smallest id; null ids come last, and of rows that share
+    an id the one with the smallest text hash stays.
+    """
+    kept = _components(stored(fingerprints(docs), "fingerprints"), distance=4).groupBy("group").agg(F.min("first").alias("first")).select(
+        F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_kept")
+    )
+    hashed = docs.withColumn("_hash", F.xxhash64("text"))
+    found = hashed.join(kept, (F.col("_hash") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return only_columns_of(docs, found.dropDuplicates(["doc_id", "_hash"]))

@@ -168,3 +168,11 @@ def test_the_fourth_word_can_be_a_variable_field(spark):
     rows = [(i, f"This page was {w} by our own friendly staff") for i, w in enumerate(["written", "checked", "printed", "sent"])]
     got = line_templates.recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string"))
     assert {r.doc_id for r in got.collect()} == {1, 2, 3}
+
+
+def test_null_and_repeated_ids_lose_only_copies(spark):
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(50)) for c in "abcd")
+    rows = [(None, one), (None, one), (None, two), (5, two), (7, three), (7, four), (7, four), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = [tuple(r) for r in near_duplicates.without_near_duplicates(spark, docs, "").collect()]
+    assert len(kept) == 5 and set(kept) == {(None, one), (5, two), (7, three), (7, four), (None, None)}
