@@ -22,17 +22,21 @@ LEAF = ["n_tokens", "lead"]
 SAME_START = 5
 
 
-def _tokens(line: Column) -> Column:
-    """``line`` with single spaces and a wildcard for each token that has a digit."""
+def _tokens(line: Column, least_tokens: int) -> Column:
+    """``line`` with single spaces and a wildcard for each token that has a digit.
+
+    Lines of fewer than ``least_tokens`` tokens keep their digits: where words are
+    not spaced, a token can be a whole sentence.
+    """
     irregular = F.contains(line, F.lit("  ")) | (line != F.trim(line)) | F.contains(line, F.lit("\t")) | F.contains(line, F.lit("\r"))
     even = F.when(irregular, F.trim(F.regexp_replace(line, r"\s+", " "))).otherwise(line)
-    return F.when(even.rlike("[0-9]"), F.regexp_replace(even, r"[^ ]*[0-9][^ ]*", WILDCARD)).otherwise(even)
+    return F.when(even.rlike("[0-9]") & (F.substring_index(even, " ", least_tokens - 1) != even), F.regexp_replace(even, r"[^ ]*[0-9][^ ]*", WILDCARD)).otherwise(even)
 
 
-def _leaves(docs: DataFrame, depth: int) -> DataFrame:
+def _leaves(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
     """Each document's distinct lines with their leaf of the tree."""
     lines = docs.select("doc_id", F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
-    masked = lines.select("doc_id", F.xxhash64("line").alias("line_hash"), _tokens(F.col("line")).alias("tokens"))
+    masked = lines.select("doc_id", F.xxhash64("line").alias("line_hash"), _tokens(F.col("line"), least_tokens).alias("tokens"))
     spaces = F.length("tokens") - F.length(F.replace("tokens", F.lit(" "), F.lit("")))
     return masked.select(
         "doc_id", "line_hash", "tokens", (spaces + 1).alias("n_tokens"), F.xxhash64(F.substring_index("tokens", " ", depth)).alias("lead")
@@ -76,17 +80,20 @@ def _templates(busy: DataFrame, depth: int, likeness: float) -> DataFrame:
 
 
 def recurring_lines(
-    docs: DataFrame, depth: int = 3, least_tokens: int = 3, least_documents: int = 3, likeness: float = 0.7, long_tokens: int = 50
+    docs: DataFrame, depth: int = 3, least_tokens: int = 3, least_documents: int = 3, likeness: float = 0.7, long_tokens: int = 50,
+    least_characters: int = 20,
 ) -> DataFrame:
     """(doc_id, line_hash) of the lines to drop: all but the first document's of each recurring template.
 
     Templates recur from ``least_documents`` on, those of more than ``long_tokens`` tokens from two.
+    Lines of fewer than ``least_tokens`` tokens recur only from ``least_characters`` characters on.
     """
     enough = F.when(F.col("n_tokens") > long_tokens, F.least(F.lit(2), F.lit(least_documents))).otherwise(least_documents)
-    lines = _leaves(docs.where(F.col("text").isNotNull()), depth)
+    lines = _leaves(docs.where(F.col("text").isNotNull()), depth, least_tokens)
+    worth = (F.col("n_tokens") >= least_tokens) | (F.col("characters") >= least_characters)
     shape = F.xxhash64("tokens")
-    sizes = lines.groupBy(*LEAF).agg(F.count(F.lit(1)).alias("lines"), (F.min(shape) != F.max(shape)).alias("mixed"), F.min("n_tokens").alias("length"))
-    shared = stored(sizes.where((F.col("lines") >= enough) & (F.col("length") >= least_tokens)).select(*LEAF, "mixed"), "shared_leaves")
+    sizes = lines.groupBy(*LEAF).agg(F.count(F.lit(1)).alias("lines"), (F.min(shape) != F.max(shape)).alias("mixed"), F.min(F.length("tokens")).alias("characters"))
+    shared = stored(sizes.where((F.col("lines") >= enough) & worth).select(*LEAF, "mixed"), "shared_leaves")
     busy = stored(lines.join(shared.hint("shuffle_hash"), LEAF), "line_tree")
     templates = _templates(busy, depth, likeness)
     matched = stored(
@@ -110,8 +117,8 @@ def without_recurring_lines(docs: DataFrame) -> DataFrame:
     """The rows and columns of ``docs``, and ``n_dropped``; ``text`` has lost its recurring lines.
 
     Lines count as recurring from three documents on, lines of more than 50 tokens
-    from two, and only with three or more tokens; the document with the smallest id
-    keeps them. ``n_chars``, where there
+    from two, and only with three or more tokens or 20 or more characters; the
+    document with the smallest id keeps them. ``n_chars``, where there
     is such a column, follows the text.
 
     Null texts stay null, and a text of which every line recurs becomes empty.

@@ -176,3 +176,10 @@ def test_null_and_repeated_ids_lose_only_copies(spark):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     kept = [tuple(r) for r in near_duplicates.without_near_duplicates(spark, docs, "").collect()]
     assert len(kept) == 5 and set(kept) == {(None, one), (5, two), (7, three), (7, four), (None, None)}
+
+
+def test_long_lines_without_spaces_recur_by_their_text(spark):
+    notice = "本网站所有内容均受版权保护，未经许可不得转载或复制，违者必究。"
+    rows = [(i, f"{notice}\n短句\n第{i}章介绍了许多不同的主题，并且给出了详细的说明和例子。") for i in range(4)]
+    got = line_templates.without_recurring_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.text for r in got} == {i: t if i == 0 else t.split("\n", 1)[1] for i, t in rows}
