@@ -102,6 +102,34 @@ def canonical(label: Column | str) -> Column:
     )
 
 
+def _absorbed(found: Column) -> Column:
+    """``found`` (clauses as arrays of attributes) without those that hold another one whole."""
+    return F.filter(
+        found, lambda c: ~F.exists(found, lambda other: (F.size(other) < F.size(c)) & (F.size(F.array_except(other, c)) == 0))
+    )
+
+
+def product(labels: Column | str) -> Column:
+    """The shortest label that admits exactly the readers whom every label of an array admits.
+
+    Clauses are multiplied out, and those that hold another one whole are left out:
+    ``a|b`` and ``c`` give ``a&c|b&c``, ``a`` and ``a|b`` give ``a``. Blank labels
+    ask for nothing; null and malformed ones are passed over, so check for them first.
+    """
+    distinct = F.array_distinct(F.transform(_col(labels), lambda label: clauses(label)))
+    asking = F.filter(distinct, lambda c: F.size(c) > 0)
+    # A label of one clause asks for its attributes whatever the others say.
+    asked = F.flatten(F.flatten(F.filter(asking, lambda c: F.size(c) == 1)))
+    sure = F.array(F.array_sort(F.array_distinct(F.coalesce(asked, F.array().cast("array<string>")))))
+    choices = F.filter(asking, lambda c: F.size(c) > 1)
+
+    def multiplied(so_far: Column, label: Column) -> Column:
+        joined = F.flatten(F.transform(so_far, lambda a: F.transform(label, lambda b: F.array_sort(F.array_distinct(F.concat(a, b))))))
+        return _absorbed(F.array_distinct(joined))
+
+    return F.array_join(F.array_sort(F.transform(F.aggregate(choices, sure, multiplied), lambda c: F.array_join(c, "&"))), "|")
+
+
 def reader_attributes(attrs: Iterable[str]) -> list[str]:
     """Normalise a reader's attribute list: entries trimmed, blanks dropped, distinct."""
     seen: list[str] = []

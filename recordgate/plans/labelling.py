@@ -154,3 +154,25 @@ def labelled_copy(
     if "record_id" not in labelled.columns:
         labelled = with_record_ids(labelled, _now(), key)
     return DatasetStore(spark).create(labelled, name)
+
+
+def label_expression_product(spark: SparkSession, folder: str) -> DataFrame:
+    """One record for each film, labelled so that exactly the readers who may see
+    all of its credits may see it.
+
+    The label is null if one credit is open to nobody, empty if all are open to
+    everybody. Credits are reduced to their distinct labels first, so that the work
+    follows the labels of a film, not its records. The records are written as a new dataset.
+    """
+    credits = T.film_credits(spark, folder).where(F.col("film_code").isNotNull())
+    label = L.canonical("security_label")
+    per_code = credits.groupBy("dataset_id", "film_code", "actor_code", label.alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    films = per_code.groupBy("dataset_id", "film_code").agg(
+        F.sum("n").alias("credits"),
+        F.count_distinct("actor_code").alias("performers"),
+        F.collect_set("label").alias("labels"),
+        F.bool_or(F.col("label").isNull()).alias("closed"),
+    )
+    labelled = films.select("dataset_id", "film_code", "credits", "performers", F.when(~F.col("closed"), L.product("labels")).alias("label"))
+    store = DatasetStore(spark)
+    return store.read(store.create(labelled, "film records"))

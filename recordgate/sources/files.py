@@ -1,8 +1,8 @@
 """Readers for files: CSV with a header, JSON arrays, and lists of URLs.
 
-* :func:`read_csv_files` -- Spark's CSV reader with a header, double quotes
-  doubled inside quoted fields, and inferred types widened so integers are
-  ``bigint`` (as a pandas reader would give them).
+* :func:`read_csv_files` -- Spark's CSV reader over files with headers of their
+  own; quoted fields may hold line breaks and doubled quotes, and inferred integers
+  are ``bigint``. :func:`split_csv_files` gives the bad records too.
 * :func:`read_json_arrays` -- files that each hold one JSON array of objects;
   files are parsed in parallel and the schema is the union of keys.
 * :func:`read_url_bodies` -- the whole content of each URL as one row
@@ -32,32 +32,70 @@ def _widen(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_csv_files(spark: SparkSession, paths: str | Sequence[str], null_value: str | None = None) -> DataFrame:
-    """CSV files with a header row; types inferred, integers widened to bigint.
+_CORRUPT = "_corrupt_record"
+
+
+def _csv_layouts(spark: SparkSession, where: str | Sequence[str]) -> dict[str, list[str]]:
+    """The files behind each distinct header line; as many names as Spark lists anyway."""
+    starts = spark.read.text(where).where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+    numbered = starts.select(_plain_path(F.col("_metadata.file_path")).alias("file"), "value", F.monotonically_increasing_id().alias("no"))
+    layouts: dict[str, list[str]] = {}
+    for r in numbered.groupBy("file").agg(F.min_by("value", "no").alias("header")).sort("file").collect():
+        layouts.setdefault(r.header.rstrip("\r"), []).append(r.file)
+    return layouts
+
+
+def _filled(df: DataFrame, check: bool) -> list[T.StructField]:
+    """The fields of ``df`` whose type says something: text is also inferred where there is no value."""
+    texts = [f.name for f in df.schema.fields if f.dataType == T.StringType()]
+    if not check or not texts:
+        return df.schema.fields
+    values = df.agg(*(F.count(F.col(f"`{name}`")).alias(name) for name in texts)).first().asDict()
+    return [f for f in df.schema.fields if values.get(f.name, 1)]
 
-    Lines whose field count differs from the header's are dropped.  They are
-    found through a corrupt-record column rather than a drop mode, because a
-    drop mode is undone by column pruning (a bare count would keep them);
-    the parsed rows are checkpointed once so the column can be filtered.
-    The text ``NA`` stays text unless ``null_value="NA"`` is given.
+
+def split_csv_files(spark: SparkSession, paths: str | Sequence[str], null_value: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """``(good, bad)``: the records of CSV files with a header row each.
+
+    Files may name their fields in different orders and may lack some; values go by
+    name, and ``good`` has the union of all fields. Quoted fields may hold line
+    breaks. Types are inferred; integers become bigint, or double where another file
+    has decimals, and other differences text. The text ``NA`` stays text unless ``null_value="NA"`` is given.
+
+    ``bad`` lists (file, record): records whose number of fields differs from their
+    header's. They are told by a corrupt-record column rather than a drop mode, because a
+    drop mode is undone by column pruning (a bare count would keep them); the
+    parsed rows are checkpointed once so the column can be filtered.
     """
-    where = list(paths) if not isinstance(paths, str) else paths
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    inferred = reader.option("inferSchema", True).csv(where).schema
-    schema = T.StructType(list(inferred.fields) + [T.StructField(_CORRUPT, T.StringType())])
-    rows = (
-        reader.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", _CORRUPT)
-        .csv(where)
-    )
+    layouts = list(_csv_layouts(spark, list(paths) if not isinstance(paths, str) else paths).values())
+    inferred = [_widen(reader.option("inferSchema", True).csv(files)) for files in layouts]
+    types: dict[str, T.DataType] = {}
+    for field in (f for df in inferred for f in _filled(df, len(layouts) > 1)):
+        before = types.setdefault(field.name, field.dataType)
+        if before != field.dataType:
+            numeric = {before, field.dataType} == {T.LongType(), T.DoubleType()}
+            types[field.name] = T.DoubleType() if numeric else T.StringType()
+    for name in (c for df in inferred for c in df.columns):
+        types.setdefault(name, T.StringType())
+    rows = None
+    for files, df in zip(layouts, inferred):
+        typed = T.StructType([T.StructField(name, types[name]) for name in df.columns] + [T.StructField(_CORRUPT, T.StringType())])
+        read = reader.option("inferSchema", False).schema(typed).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT).csv(files)
+        read = read.select("*", _plain_path(F.col("_metadata.file_path")).alias("_file"))
+        rows = read if rows is None else rows.unionByName(read, allowMissingColumns=True)
+    if rows is None:
+        return spark.createDataFrame([], T.StructType()), spark.createDataFrame([], "file string, record string")
     rows = checkpointed(rows)
-    return _widen(rows.where(F.col(_CORRUPT).isNull()).drop(_CORRUPT))
+    good = rows.where(F.col(_CORRUPT).isNull()).select(*(F.col(f"`{name}`") for name in types))
+    return good, rows.where(F.col(_CORRUPT).isNotNull()).select(F.col("_file").alias("file"), F.col(_CORRUPT).alias("record"))
 
 
-_CORRUPT = "_corrupt_record"
+def read_csv_files(spark: SparkSession, paths: str | Sequence[str], null_value: str | None = None) -> DataFrame:
+    """The good records of CSV files, as :func:`split_csv_files` reads them."""
+    return split_csv_files(spark, paths, null_value)[0]
 
 
 def read_json_arrays(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

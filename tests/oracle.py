@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "datasets", "principals", "group_grants", "film_credits", "pet_records", "record_updates",
-    "upload_files", "query_requests", "customer", "orders", "part", "lineitem", "supplier", "nation", "region",
+    "upload_files", "query_requests", "field_searches", "listing_files", "customer", "orders", "part", "lineitem", "supplier", "nation", "region",
 ]
 
 

@@ -39,6 +39,17 @@ def test_csv_files(spark):
     assert rows[1].Votes is None and rows[2].Rating is None and rows[1].Rating == 7.0
 
 
+def test_csv_files_with_headers_of_their_own(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('Make,Year,Notes\nVelora,1999,"two\nlines"\nOmbra,2000,x,extra\n')
+    (tmp_path / "b c.csv").write_text("Price,Make\r\n12.5,Karsten\r\n7,\r\n")
+    (tmp_path / "d.csv").write_text("Year,Price\n")
+    good, bad = files.split_csv_files(spark, str(tmp_path))
+    assert dict(good.dtypes) == {"Make": "string", "Year": "bigint", "Notes": "string", "Price": "double"}
+    got = {(r.Make, r.Year, r.Notes, r.Price) for r in good.collect()}
+    assert got == {("Velora", 1999, "two\nlines", None), ("Karsten", None, None, 12.5), (None, None, None, 7.0)}
+    assert [(r.file.rsplit("/", 1)[1], r.record.strip()) for r in bad.collect()] == [("a.csv", "Ombra,2000,x,extra")]
+
+
 def test_json_array_files(spark):
     folder = tempfile.mkdtemp(prefix="json-files-")
     _write(folder, "one.json", JSON_ONE)
