@@ -18,7 +18,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordgate.llm.common import only_columns_of, stored
+from recordgate.llm.common import stored
+from recordgate.operators.changes import quoted
 from recordgate.operators.graph import connected_components
 from recordgate.sources.tables import table
 
@@ -175,6 +176,6 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
     kept = _components(stored(fingerprints(docs), "fingerprints"), distance=4).groupBy("group").agg(F.min("first").alias("first")).select(
         F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_kept")
     )
-    hashed = docs.withColumn("_hash", F.xxhash64("text"))
-    found = hashed.join(kept, (F.col("_hash") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
-    return only_columns_of(docs, found.dropDuplicates(["doc_id", "_hash"]))
+    rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct(*(F.col(quoted(c)) for c in docs.columns)).alias("row"))
+    found = rows.join(kept, (F.col("text_hash") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    return found.dropDuplicates(["doc_id", "text_hash"]).select(*(F.col("row")[c].alias(c) for c in docs.columns))
