@@ -162,6 +162,9 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` without the documents that the benchmark contaminates."""
+    """``docs`` without the documents that the benchmark contaminates.
+
+    Rows that share the id of a contaminated document go with it.
+    """
     judged = contamination(docs, table(spark, folder, "benchmark"))
     return only_columns_of(docs, docs.join(judged.where("contaminated").select("doc_id"), "doc_id", "left_anti"))

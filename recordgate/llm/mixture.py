@@ -36,17 +36,17 @@ def _draw(seed: int) -> Column:
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0) -> DataFrame:
-    """(source_key, source_size, target) per source.
+    """(source_key, source_size, mean_size, target) per source.
 
     ``weights`` go round over the sources in order and divide ``share`` times all
     words. No target exceeds ``most`` times its source; what is cut off goes to
     the other sources by weight, until all fit.
     """
-    totals = stored(sizes.groupBy("source_key").agg(F.sum("size").alias("source_size")), "source_sizes")
+    totals = stored(sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean_size")), "source_sizes")
     turn = F.lit(1) + (F.col("_rank") - 1) % len(weights)
     weighed = stored(
         global_row_number(totals, "source_key", "_rank").select(
-            "source_key", "source_size", F.element_at(F.array(*(F.lit(float(w)) for w in weights)), turn.cast("int")).alias("weight")
+            "source_key", "source_size", "mean_size", F.element_at(F.array(*(F.lit(float(w)) for w in weights)), turn.cast("int")).alias("weight")
         ),
         "source_weights",
     )
@@ -59,12 +59,17 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (5, 2, 1), sha
         before = level
         if sums["open"]:
             level = max(level, (share * sums["words"] - (sums["fixed"] or 0)) / sums["open"])
-    return weighed.select("source_key", "source_size", F.least(cap, F.col("weight") * level).alias("target"))
+    return weighed.select("source_key", "source_size", "mean_size", F.least(cap, F.col("weight") * level).alias("target"))
 
 
-def _rank(chance: Column, inclusion: Column) -> Column:
-    """The odds of ``chance`` divided by those of ``inclusion``, mapped to (0, 1]."""
-    random, certain = chance * (1 - inclusion), (1 - chance) * inclusion
+def _rank() -> Column:
+    """A row's random odds divided by its inclusion odds, mapped to (0, 1].
+
+    The inclusion odds of a source grow with the root of a document's length: very short
+    texts say little, and very long ones should not be all there is.
+    """
+    longer = F.sqrt((F.col("size") + 1) / (F.col("mean_size") + 1))
+    random, certain = F.col("chance") * (1 - F.col("inclusion")), (1 - F.col("chance")) * F.col("inclusion") * longer
     return random / (random + certain)
 
 
@@ -74,7 +79,7 @@ def sampling_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
     plan = stored(targets.withColumn("whole", F.floor(times)).withColumn("inclusion", times - F.floor(times)), "source_shares")
     wanted = F.col("target") - F.col("whole") * F.col("source_size")
     rows = sizes.join(plan.where("inclusion > 0"), "source_key").select(
-        "source_key", "size", _rank(F.col("chance"), F.col("inclusion")).alias("rank"), wanted.alias("wanted")
+        "source_key", "size", _rank().alias("rank"), wanted.alias("wanted")
     )
     in_order = Window.partitionBy("source_key")
     for cells in (CELLS, CELLS**2):
@@ -96,7 +101,7 @@ def sampling_plan(sizes: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def _copies() -> Column:
-    extra = (F.col("inclusion") > 0) & (_rank(F.col("chance"), F.col("inclusion")) < F.col("cut"))
+    extra = (F.col("inclusion") > 0) & (_rank() < F.col("cut"))
     return F.col("whole") + F.coalesce(extra, F.lit(False)).cast("bigint")
 
 
