@@ -155,46 +155,56 @@ def stream_upload_ingest(spark: SparkSession, folder: str, state: str | None = N
     return read_batches(spark, output, "file_id bigint, status string, records bigint").select("file_id", "status", "records")
 
 
+UPSERTED_FIELDS = {"votes": "double", "rating": "double", "updated": "boolean"}
+
+
 def stream_record_upserts(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
     """Change messages applied to the stored credits as they arrive.
 
-    Batches keep the messages (deduplicated by update id across batches and
-    restarts) and the rejected ones apart; the result is the merge of all
-    valid messages kept so far, one row per changed record.
+    The stream keeps one state per changed record: the last value of each field and
+    the last label, with the time of the message that set them. A batch reads and writes
+    the state of its own records only, whatever came before; repeated and late messages
+    change nothing that is newer. Rejected messages are kept apart. With many
+    changed records, let the session keep stream state in RocksDB.
     """
     output, checkpoint = _state(spark, "stream-record-upserts", state)
     base = output.rsplit("/", 1)[0]
     credits = T.film_credits(spark, folder)
 
-    def batch(df: DataFrame, batch_id: int) -> DataFrame:
+    def rejected(df: DataFrame, _: int) -> DataFrame:
         checked = C.with_rejection(C.parsed(df), credits.select("record_id"))
-        checked.where(F.col("reason").isNotNull()).select("update_id", "reason").write.mode("overwrite").parquet(
-            f"{base}/rejected/batch={batch_id}"
-        )
-        return checked.where(F.col("reason").isNull()).select(
-            "update_id", "record_id", "submitted_at", "principal_id", "changes", "new_label"
-        )
+        return checked.where(F.col("reason").isNotNull()).select("update_id", "reason")
+
+    run_batches(file_stream(spark, folder, "record_updates"), rejected, f"{base}/rejected", f"{base}/rejected-checkpoint")
+
+    parsed = file_stream(spark, folder, "record_updates").withColumn("_v", F.try_parse_json("changes"))
+    messages = parsed.where(C.is_object(F.col("_v"))).join(credits.select("record_id"), "record_id", "left_semi")
+    order, keys = F.struct(*C.ORDER), F.map_keys(F.try_variant_get("_v", "$", "map<string,variant>"))
+
+    def last(field: str, kind: str) -> F.Column:
+        """A struct with the last value of ``field``, which may be null; null if no message sets it."""
+        value = F.struct(F.try_variant_get("_v", f"$.{field}", kind).alias("value"))
+        return F.max_by(value, F.when(F.array_contains(keys, field), order)).alias(field)
+
+    latest = messages.groupBy("record_id").agg(
+        *(last(field, kind) for field, kind in UPSERTED_FIELDS.items()),
+        F.max_by("new_label", F.when(F.col("new_label").isNotNull(), order)).alias("new_label"),
+        F.max_by("update_id", order).alias("last_update_id"),
+    )
+    run_batches(latest, lambda df, _: df, output, checkpoint, output_mode="update")
+
+    fields = ", ".join(f"{field} struct<value: {kind}>" for field, kind in UPSERTED_FIELDS.items())
+    written = read_batches(spark, output, f"record_id string, {fields}, new_label string, last_update_id bigint, batch int")
+    now = written.groupBy("record_id").agg(F.max_by(F.struct(*(c for c in written.columns if c != "record_id")), "batch").alias("now"))
+    changed = credits.join(now, "record_id")
+
+    def merged(field: str, kind: str) -> F.Column:
+        before = F.col(field) if field in credits.columns else F.lit(None)
+        return F.when(F.col("now")[field].isNotNull(), F.col("now")[field]["value"]).otherwise(before.cast(kind)).alias(field)
 
-    run_batches(file_stream(spark, folder, "record_updates"), batch, output, checkpoint)
-    kept = read_batches(
-        spark,
-        output,
-        "update_id bigint, record_id string, submitted_at timestamp_ntz, principal_id bigint, changes string, new_label string",
-    ).drop("batch")
-    messages = C.parsed(kept)
-    rows = C.field_types(C.field_values(messages)).collect()
-    types = C.merged_types(credits, {r["field"]: C.join_types(list(r["types"])) for r in rows}, ["updated"])
-    types["votes"] = C.join_types([types.get("votes", "bigint"), "double"])
-    types.setdefault("updated", "boolean")
-    types.setdefault("rating", "double")
-    last = messages.groupBy("record_id").agg(F.max_by("update_id", F.struct(*C.ORDER)).alias("last_update_id"))
-    changed = credits.join(last, "record_id", "left_semi")
-    merged = C.merge(changed, messages, types).join(last, "record_id")
-    return merged.select(
+    return changed.select(
         "record_id",
-        "security_label",
-        F.col("votes").cast("double").alias("votes"),
-        F.col("rating").cast("double").alias("rating"),
-        F.col("updated").cast("boolean").alias("updated"),
-        "last_update_id",
+        F.coalesce("now.new_label", "security_label").alias("security_label"),
+        *(merged(field, kind) for field, kind in UPSERTED_FIELDS.items()),
+        "now.last_update_id",
     )

@@ -52,10 +52,12 @@ def run_batches(
     batch_fn: Callable[[DataFrame, int], DataFrame | None],
     output: str,
     checkpoint: str,
+    output_mode: str = "append",
 ) -> None:
     """Process everything available now, writing ``batch_fn``'s result per batch.
 
-    ``batch_fn`` may return None when a batch writes its own outputs.
+    ``batch_fn`` may return None when a batch writes its own outputs. With
+    ``output_mode="update"`` an aggregated stream hands on only the groups that a batch changed.
     """
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -65,6 +67,7 @@ def run_batches(
 
     query = (
         stream.writeStream.foreachBatch(each)
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
