@@ -10,7 +10,6 @@ from recordgate.operators import search as S
 from recordgate.plans import reindexing, sql_pages
 from recordgate.plans.search import build_term_index, sole_table, write_postings
 from recordgate.operators import changes as C
-from recordgate.sources import tables as T
 
 
 def test_phrases_stay_within_one_field(spark):
