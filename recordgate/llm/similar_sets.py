@@ -18,6 +18,7 @@ from math import log2
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,10 @@ from recordgate.sources.tables import table
 ODD = np.uint64(0x9E3779B97F4A7C15)
 #: The n-grams that count towards the first cut: those whose hash leaves 0 by this divisor.
 PART = 4
+#: Texts whose n-grams a task holds at once.
+TEXTS = 500
+#: Weight of a probe against a step of the merge; more means fewer probes.
+PROBING = 0.001
 #: N-grams of all documents that one task searches at a time.
 CELL = 1_500_000
 
@@ -53,12 +58,21 @@ def ngrams(text: str | None, n: int = 4) -> np.ndarray:
 def _hashed(docs: DataFrame, n: int, whole: bool) -> DataFrame:
     """``docs`` with ``g``: size, digest and hashes of the n-grams, all or a fixed quarter of them."""
 
-    @F.pandas_udf("struct<size: int, digest: binary, grams: array<bigint>>")
-    def grams(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for batch in texts:
-            sets = [ngrams(t, n) for t in batch]
-            kept = [s if whole else s[s % PART == 0] for s in sets]
-            yield pd.DataFrame({"size": [len(s) for s in sets], "digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], "grams": [s.view(np.int64) for s in kept]})
+    @F.arrow_udf("struct<size: int, digest: binary, grams: array<bigint>>")
+    def grams(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), TEXTS):
+                sets = [ngrams(t.as_py(), n) for t in batch[start : start + TEXTS]]
+                kept = sets if whole else [s[s % PART == 0] for s in sets]
+                ends = np.cumsum([0, *map(len, kept)])
+                yield pa.StructArray.from_arrays(
+                    [
+                        pa.array([len(s) for s in sets], pa.int32()),
+                        pa.array([xxhash.xxh3_128_digest(s) for s in sets], pa.binary()),
+                        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(kept).view(np.int64))),
+                    ],
+                    ["size", "digest", "grams"],
+                )
 
     return docs.withColumn("g", grams("text"))
 
@@ -68,11 +82,15 @@ def _spare(size: Column, percent: int) -> Column:
     return F.floor(size * (100 - percent) / 100)
 
 
-def _with_partners(sets: DataFrame, percent: int) -> DataFrame:
-    """The ``sets`` of which no more n-grams than partners may lack stand in no other set."""
-    lone = sets.select("node", F.explode("grams").alias("gram")).groupBy("gram").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("sets"))
-    lone = lone.where("sets = 1").groupBy("node").agg(F.count(F.lit(1)).alias("lone"))
-    return sets.join(lone, "node", "left").where(F.coalesce("lone", F.lit(0)) <= _spare(F.col("size"), percent))
+def _without_partners(sets: DataFrame, key: str, percent: int) -> DataFrame:
+    """The ``key`` of those ``sets`` of which more n-grams than a partner may lack stand in no other set.
+
+    Rows of equal key are one set.
+    """
+    lone = sets.select(key, F.explode("grams").alias("gram")).groupBy("gram").agg(F.min(key).alias(key), F.max(key).alias("last"))
+    lone = lone.where(F.col(key) == F.col("last")).groupBy(key).agg(F.count(F.lit(1)).alias("lone"))
+    sizes = sets.groupBy(key).agg(F.first("size").alias("size"))
+    return stored(lone.join(sizes, key).where(F.col("lone") > _spare(F.col("size"), percent)).select(key), "without_partners")
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int = 85) -> Iterator[tuple[int, int]]:
@@ -102,8 +120,8 @@ def similar_pairs(sets: list[np.ndarray], percent: int = 85) -> Iterator[tuple[i
         if len(lists) < needed:
             continue
         lists.sort()
-        # The usual share of long lists; the merge needs at least one occurrence in the short ones.
-        n_long = min(needed - 1, int(needed / (0.01 * log2(lists[-1][0]) + 1)))
+        # The longer the lists, the fewer of them are left to probes; one occurrence must be in a short one.
+        n_long = min(needed - 1, int(needed / (PROBING * log2(lists[-1][0]) + 1)))
         short, long = lists[: len(lists) - n_long], lists[len(lists) - n_long :]
         enough = needed - n_long
         heap = [(holders[low], low, high) for _, low, high in short]
@@ -113,18 +131,22 @@ def similar_pairs(sets: list[np.ndarray], percent: int = 85) -> Iterator[tuple[i
             while heap and heap[0][0] == other:
                 popped.append(heappop(heap))
             following = other + 1
-            if len(popped) >= enough:
-                shared = len(popped)
+            if len(popped) >= enough and group[other] != group[own]:
+                # Lists that may lack the other document; below zero it shares too little.
+                spare = len(popped) + n_long - -(-percent * (size + sizes[other]) // (100 + percent))
                 for _, low, high in long:
+                    if spare < 0:
+                        break
                     at = bisect_left(holders, other, low, high)
-                    shared += at < high and holders[at] == other
-                if group[own] != group[other] and 100 * shared >= percent * (size + sizes[other] - shared):
+                    spare -= at == high or holders[at] != other
+                if spare >= 0:
                     yield order[own], order[other]
                     group[group == group[other]] = group[own]
-                # Documents that links join with this one already need no look.
+            if group[other] == group[own]:
+                # Documents that links join with this one need no look.
                 apart = np.flatnonzero(group[following:own] != group[own])
                 following = following + int(apart[0]) if apart.size else own
-            else:
+            elif len(popped) < enough:
                 while heap and len(popped) < enough - 1:
                     popped.append(heappop(heap))
                 if not heap:
@@ -136,14 +158,14 @@ def similar_pairs(sets: list[np.ndarray], percent: int = 85) -> Iterator[tuple[i
                     heappush(heap, (holders[at], at, high))
 
 
-def _links(cells: DataFrame, percent: int) -> DataFrame:
-    """(u, v): links between the nodes of each ``cell``."""
+def _links(sets: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
+    """(u, v): links between the ``sets`` of each cell; ``cells`` has (node, cell)."""
 
     def searched(cell: pd.DataFrame) -> pd.DataFrame:
         nodes, sets = cell.node.to_numpy(), [s.view(np.uint64) for s in cell.grams]
         return pd.DataFrame([(nodes[a], nodes[b]) for a, b in similar_pairs(sets, percent)], columns=["u", "v"], dtype="int64")
 
-    return cells.select("cell", "node", "grams").groupBy("cell").applyInPandas(searched, "u bigint, v bigint")
+    return sets.select("node", "grams").join(cells, "node").groupBy("cell").applyInPandas(searched, "u bigint, v bigint")
 
 
 def _rarest(sets: DataFrame, percent: int) -> DataFrame:
@@ -175,26 +197,26 @@ def _all_links(sets: DataFrame, percent: int, cell: int) -> DataFrame:
     lists = stored(_rarest(sets, percent), "rare_ngrams")
     hubs = lists.groupBy("gram").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
     shared = lists.join(hubs.select("gram", "hub"), "gram")
-    regions = _grouped(sets, shared.where("node != hub").select(F.col("node").alias("u"), F.col("hub").alias("v")).distinct(), "region")
+    near = shared.where("node != hub").select(F.col("node").alias("u"), F.col("hub").alias("v")).distinct()
+    regions = stored(_grouped(sets.select("node", "size"), near, "region"), "ngram_regions")
     sizes = regions.groupBy("region").agg(F.sum("size").alias("grams"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    cut = F.ceil(F.col("grams") / cell).cast("int")
-    placed = stored(regions.join(sizes.select("region", cut.alias("parts")), "region"), "ngram_regions")
+    placed = regions.join(sizes.select("region", F.ceil(F.col("grams") / cell).cast("int").alias("parts")), "region")
 
     everywhere = F.when(F.col("node") == F.col("region"), F.sequence(F.lit(0), F.col("parts") - 1))
     part = F.explode(F.coalesce(everywhere, F.array(F.pmod(F.xxhash64("node"), "parts").cast("int"))))
-    first = stored(_links(placed.select("*", part.alias("part")).withColumn("cell", F.struct("region", "part")), percent), "ngram_links")
-    if placed.where("parts > 1").limit(1).count() == 0:
-        return first
-    return first.unionByName(_links_left(placed.where("parts > 1"), shared, first, percent, cell))
+    cells = stored(placed.select("node", "size", "region", "parts", part.alias("part")), "ngram_cells")
+    first = stored(_links(sets, cells.select("node", F.struct("region", "part").alias("cell")), percent), "ngram_links")
+    large = cells.where("parts > 1").select("node", "size").distinct()
+    return first if large.isEmpty() else first.unionByName(_links_left(sets, large, shared, first, percent, cell))
 
 
-def _links_left(sets: DataFrame, lists: DataFrame, known: DataFrame, percent: int, cell: int) -> DataFrame:
-    """Links within ``lists`` between ``sets`` that ``known`` links do not join.
+def _links_left(sets: DataFrame, nodes: DataFrame, lists: DataFrame, known: DataFrame, percent: int, cell: int) -> DataFrame:
+    """Links within ``lists`` between those of ``nodes`` that ``known`` links do not join.
 
     The largest group of a list needs no comparison with itself: its blocks meet
     only those of the list's other sets.
     """
-    grouped = _grouped(sets.select("node", "size"), known, "joined")
+    grouped = _grouped(nodes, known, "joined")
     held = stored(lists.select("gram", "node").join(grouped, "node"), "ngram_lists")
     groups = held.groupBy("gram", "joined").agg(F.sum("size").alias("grams"))
     mixed = groups.groupBy("gram").agg(F.max(F.struct("grams", "joined")).alias("most"), F.sum("grams").alias("grams"), F.count(F.lit(1)).alias("groups"))
@@ -211,7 +233,7 @@ def _links_left(sets: DataFrame, lists: DataFrame, known: DataFrame, percent: in
     met = F.explode(F.sequence(F.when(is_large, F.col("large")).otherwise(0), last))
     meetings = held.join(blocks, "gram").select("gram", "node", block.alias("block"), met.alias("met"))
     cells = meetings.select("node", F.struct("gram", F.least("block", "met").alias("a"), F.greatest("block", "met").alias("b")).alias("cell"))
-    return _links(cells.join(sets.select("node", "grams"), "node"), percent)
+    return _links(sets, cells, percent)
 
 
 def similar_documents(docs: DataFrame, n: int = 4, percent: int = 85, cell: int = CELL) -> DataFrame:
@@ -227,15 +249,15 @@ def similar_documents(docs: DataFrame, n: int = 4, percent: int = 85, cell: int
     and has a null component if no document there has an id. Other columns are ignored.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    found = stored(_hashed(texts, n, whole=False).select("doc_id", "text_hash", "g.*"), "document_ngrams")
-    distinct = found.where("size > 0").groupBy("digest").agg(
-        F.min("doc_id").alias("first"), F.min("text_hash").alias("text_hash"), F.first("size").alias("size"), F.first("grams").alias("grams")
-    )
+    hashed = _hashed(texts, n, whole=False).select("doc_id", "text_hash", "g.*").withColumn("set_hash", F.xxhash64("digest"))
+    found = stored(hashed, "document_ngrams")
+    distinct = found.where("size > 0").groupBy("digest", "set_hash").agg(F.min("doc_id").alias("first"), F.min("text_hash").alias("text_hash"))
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct_ngram_sets")
-    likely = stored(_with_partners(nodes, percent).select("node", "digest", "text_hash"), "likely_partners")
-    again = _hashed(texts.join(likely.select("text_hash").distinct(), "text_hash", "left_semi").dropDuplicates(["text_hash", "text"]), n, whole=True)
-    whole = again.select("g.*").join(likely.select("digest", "node"), "digest").dropDuplicates(["node"])
-    left = stored(_with_partners(stored(whole, "ngram_sets"), percent).select("node", "size", "grams"), "ngram_sets")
+    likely = stored(nodes.join(_without_partners(found, "set_hash", percent), "set_hash", "left_anti").select("node", "digest", "text_hash"), "likely_partners")
+    # Written first, or all texts would be hashed again before the join.
+    chosen = stored(texts.join(likely.select("text_hash").distinct(), "text_hash", "left_semi").select("text_hash", "text").distinct(), "likely_texts")
+    whole = stored(_hashed(chosen, n, whole=True).select("text_hash", "g.*").join(likely, ["digest", "text_hash"]), "ngram_sets")
+    left = whole.join(_without_partners(whole, "node", percent), "node", "left_anti").select("node", "size", "grams")
     joined = _grouped(nodes.select("node", "digest", "first"), _all_links(left, percent, cell), "group")
     named = joined.join(joined.groupBy("group").agg(F.min("first").alias("component_id")), "group").select("digest", "component_id")
     result = found.select("doc_id", "size", "digest").join(named, "digest", "left")
