@@ -26,7 +26,7 @@ UNIT = 1_000_000_000
 #: Distinct terms that a task counts before it hands them on.
 HELD_TERMS = 300_000
 #: Shares (sources times terms) that a task compares at once.
-CELLS = 2_000_000
+CELLS = 200_000
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
