@@ -10,28 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordgate.functions.terms import tokens
 from recordgate.operators import search as S
 
 
-def term_frequencies(records: DataFrame, fields: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
-    """(dataset_id, term, record_id, label, times, length): how often each record holds each term.
-
-    ``length`` is the record's number of tokens, repeats included. With ``wanted``
-    (dataset_id, term) only those terms are kept, before anything is shuffled.
-    """
-    words = tokens(F.concat_ws(" ", *(F.col(f).cast("string") for f in fields)))
-    held = records.select("dataset_id", "record_id", F.col("security_label").alias("label"), words.alias("words"))
-    terms = held.select("*", F.size("words").alias("length"), F.explode(F.array_distinct("words")).alias("term"))
-    if wanted is not None:
-        terms = terms.join(wanted, ["dataset_id", "term"], "left_semi")
-    times = F.size(F.filter("words", lambda w: w == F.col("term")))
-    return terms.select("dataset_id", "term", "record_id", "label", times.alias("times"), "length")
-
-
 def visible_sums(asked: DataFrame, per_label: DataFrame, principals: DataFrame, sums: Sequence[str]) -> DataFrame:
     """(qkey, principal_id, *sums): columns of ``per_label`` (by qkey and label) over the labels that each asker sees.
 
@@ -55,43 +40,69 @@ def saturation(times: Column, length: Column, mean_length: Column) -> Column:
     return times / (times + 0.3 + 0.9 * length / mean_length)
 
 
-def scored_hits(requests: DataFrame, credits: DataFrame, fields: Sequence[str], principals: DataFrame) -> DataFrame:
-    """(qkey, principal_id, record_id, score): every visible record that holds all terms of a request.
+def _words(fields: Sequence[str]) -> Column:
+    return tokens(F.concat_ws(" ", *(F.col(f).cast("string") for f in fields)))
 
-    ``requests`` are those of :func:`recordgate.operators.search.search_keys`.
-    """
-    terms = requests.select("qkey", "principal_id", "dataset_id", F.size("terms").alias("n_terms"), F.explode("terms").alias("term")).distinct()
-    held = S.stored_matches(term_frequencies(credits, fields, terms.select("dataset_id", "term").distinct()))
 
-    words = F.size(tokens(F.concat_ws(" ", *(F.col(f).cast("string") for f in fields))))
-    sizes = credits.groupBy(F.col("dataset_id").alias("qkey"), F.col("security_label").alias("label")).agg(
-        F.count(F.lit(1)).alias("records"), F.sum(words).alias("words")
+def term_weights(terms: DataFrame, records: DataFrame, principals: DataFrame) -> DataFrame:
+    """(qkey, principal_id, weights, mean_length): what each asked term tells, as its asker sees the records.
+
+    ``records`` has ``dataset_id``, ``label`` and ``words``.
+    """
+    sizes = S.stored_matches(
+        records.groupBy(F.col("dataset_id").alias("qkey"), "label").agg(F.count(F.lit(1)).alias("records"), F.sum(F.size("words")).alias("words"))
     )
     by_dataset = terms.select(F.col("dataset_id").alias("qkey"), "principal_id").distinct()
     totals = visible_sums(by_dataset, sizes, principals, ["records", "words"]).withColumnRenamed("qkey", "dataset_id")
 
     term_key = key_of("dataset_id", "term")
-    holding = held.groupBy(term_key.alias("qkey"), "label").agg(F.count(F.lit(1)).alias("holding"))
+    wanted = S.stored_matches(terms.select("dataset_id", "term").distinct())
+    held = records.select("dataset_id", "label", F.explode(F.array_distinct("words")).alias("term")).join(wanted, ["dataset_id", "term"])
+    holding = S.stored_matches(held.groupBy(term_key.alias("qkey"), "label").agg(F.count(F.lit(1)).alias("holding")))
     by_term = visible_sums(terms.select(term_key.alias("qkey"), "principal_id").distinct(), holding, principals, ["holding"])
-    weights = terms.withColumn("_key", term_key).join(by_term.withColumnRenamed("qkey", "_key"), ["_key", "principal_id"]).join(
+    return terms.withColumn("_key", term_key).join(by_term.withColumnRenamed("qkey", "_key"), ["_key", "principal_id"]).join(
         totals, ["dataset_id", "principal_id"]
     ).groupBy("qkey", "principal_id").agg(
         F.map_from_entries(F.collect_list(F.struct("term", weight(F.col("records"), F.col("holding"))))).alias("weights"),
         F.first(F.col("words") / F.col("records")).alias("mean_length"),
     )
 
-    wanted = terms.select("qkey", "dataset_id", "n_terms", "term").distinct()
-    whole = wanted.join(held, ["dataset_id", "term"]).groupBy("qkey", "n_terms", "record_id", "label", "length").agg(
-        F.sort_array(F.collect_list(F.struct("term", "times"))).alias("found")
+
+def scored_hits(requests: DataFrame, credits: DataFrame, fields: Sequence[str], principals: DataFrame, furthest: int) -> DataFrame:
+    """(qkey, principal_id, record_id, score): the visible records that hold all terms of a
+    request, as far as they can be among its ``furthest`` best.
+
+    ``requests`` are those of :func:`recordgate.operators.search.search_keys`. Records of
+    one length that hold the terms equally often score alike for any principal. So
+    principals first rank such classes by their sizes, and then only the records of the best classes.
+    """
+    records = credits.select("dataset_id", "record_id", F.col("security_label").alias("label"), _words(fields).alias("words"))
+    terms = S.stored_matches(requests.select("qkey", "principal_id", "dataset_id", F.explode("terms").alias("term")).distinct())
+    weights = S.stored_matches(term_weights(terms, records, principals))
+
+    keys = S.stored_matches(requests.select("qkey", "dataset_id", "terms").distinct().where(F.size("terms") > 0))
+    looked_up = records.select("*", F.explode(F.array_distinct("words")).alias("term")).join(
+        keys.withColumn("term", S.longest("terms")), ["dataset_id", "term"]
     )
-    matches = S.stored_matches(whole.where(F.size("found") == F.col("n_terms")).drop("n_terms"))
-    hits = S.visible_matches(requests, matches, principals).join(weights, ["qkey", "principal_id"])
+    found = F.transform("terms", lambda t: F.struct(t.alias("term"), F.size(F.filter("words", lambda w: w == t)).alias("times")))
+    whole = looked_up.where(F.size(F.array_except("terms", "words")) == 0)
+    matches = S.stored_matches(whole.select("qkey", "record_id", "label", F.size("words").alias("length"), found.alias("found")))
+
     score = F.aggregate(
         "found",
         F.lit(0.0),
         lambda total, f: total + F.element_at("weights", f["term"]) * saturation(f["times"], F.col("length"), F.col("mean_length")),
     )
-    return hits.select("qkey", "principal_id", "record_id", score.alias("score"))
+    alike = ["length", "found"]
+    sizes = S.stored_matches(matches.groupBy("qkey", "label", *alike).agg(F.count(F.lit(1)).alias("n")))
+    seen = S.visible_labels_by_key(requests, sizes, principals).groupBy("qkey", "principal_id", *alike).agg(F.sum("n").alias("n"))
+    classes = seen.join(weights, ["qkey", "principal_id"]).select("qkey", "principal_id", *alike, "n", score.alias("score"))
+    better = Window.partitionBy("qkey", "principal_id").orderBy(F.desc(F.round("score", 9))).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    level = Window.partitionBy("qkey", "principal_id", F.round("score", 9))
+    before = F.sum("n").over(better) - F.sum("n").over(level)
+    best = S.stored_matches(classes.withColumn("_before", before).where(F.col("_before") < furthest).drop("_before", "n"))
+    hits = S.visible_matches(requests, S.within_reach(matches, furthest, alike), principals, best, alike)
+    return hits.select("qkey", "principal_id", "record_id", "score")
 
 
 def _pieces(term: Column, length: Column, shift: Column) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from recordgate.operators import relevance as R
 from recordgate.operators import search as S
 
 FIELDS = ["actor", "film"]
@@ -32,3 +33,12 @@ def test_only_hits_that_a_page_can_reach_are_kept(spark):
     # The third open record is r05: whatever comes later is on nobody's page.
     assert {r.record_id for r in kept if r.qkey == "k"} == {"r00", "r01", "r02", "r03", "r04", "r05"}
     assert {r.record_id for r in kept if r.qkey == "other"} == {"r0", "r1", "r2"}
+
+
+def test_only_the_best_hits_are_scored(spark):
+    asked = spark.createDataFrame([("d", 1, "ivo")], "dataset_id string, principal_id bigint, expression string")
+    principals = spark.createDataFrame([(1, ["a"])], "principal_id bigint, attribute_names array<string>")
+    records = credits(spark).withColumnRenamed("label", "security_label")
+    for furthest, best in ((1, {"r2"}), (2, {"r1", "r2"})):
+        hits = R.scored_hits(S.search_keys(asked), records, FIELDS, principals, furthest)
+        assert {r.record_id for r in hits.collect()} == best
