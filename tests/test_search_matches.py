@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from recordgate.operators import phrases as P
 from recordgate.operators import relevance as R
 from recordgate.operators import search as S
 
@@ -27,6 +28,13 @@ def test_records_match_as_their_postings_do(spark):
     assert len(found) == 8
 
 
+def test_phrases_are_found_within_one_field_of_a_record(spark):
+    asked = ['"glass house"', 'film:"glass house"', "film:glass AND actor:ivo", 'actor:"glass house"', 'film:"lass house"']
+    searches = spark.createDataFrame([("d", e, e) for e in asked], "dataset_id string, expression string, qkey string")
+    found = P.record_search_matches(P.with_clauses(searches, FIELDS), credits(spark), FIELDS)
+    assert {(r.qkey, r.record_id) for r in found.collect()} == {(asked[0], "r1"), (asked[1], "r1"), (asked[2], "r1")}
+
+
 def test_only_hits_that_a_page_can_reach_are_kept(spark):
     rows = [("k", f"r{i:02}", "" if i % 2 else "a") for i in range(40)] + [("other", f"r{i}", "a") for i in range(5)]
     kept = S.within_reach(spark.createDataFrame(rows, "qkey string, record_id string, label string"), 3).collect()
