@@ -3,13 +3,14 @@ what principals saw that has been closed to them since."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordgate.functions import labels as L
 from recordgate.operators import access as A
 from recordgate.operators import changes as C
 from recordgate.operators import search as S
+from recordgate.operators.ordering import global_row_number
 from recordgate.sources import tables as T
 
 
@@ -18,8 +19,7 @@ def _searches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _matches(requests: DataFrame, credits: DataFrame) -> DataFrame:
-    labelled = credits.withColumnRenamed("security_label", "label")
-    return S.matches_by_key(requests, S.postings(labelled, S.INDEXED_CREDIT_FIELDS, keep=["dataset_id", "label"]))
+    return S.record_matches(requests, credits.withColumnRenamed("security_label", "label"), S.INDEXED_CREDIT_FIELDS)
 
 
 def missing_attributes(pairs: DataFrame, principals: DataFrame) -> DataFrame:
@@ -41,18 +41,41 @@ def missing_attributes(pairs: DataFrame, principals: DataFrame) -> DataFrame:
     return closed.where("least = 1").select("principal_id", "label", F.explode("attributes").alias("attribute"))
 
 
+def unheld_labels(labels: DataFrame, principals: DataFrame) -> DataFrame:
+    """(label, attribute): the labels that ask for one attribute alone, which no principal holds."""
+    clauses = A.label_clause_attributes(labels).groupBy("label").agg(F.count(F.lit(1)).alias("asked"), F.max("attribute").alias("attribute"))
+    held = A.principal_attributes(principals).select("attribute").distinct()
+    return clauses.where("asked = 1").select("label", "attribute").join(held, "attribute", "left_anti")
+
+
 def attribute_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Per attribute: the logged searches from which its absence alone hid a matching
-    record, and who sent them.  Searches are reduced to their distinct terms and
-    records to their distinct labels before principals come in."""
+    record, and who sent them.
+
+    Every search that matches a record closed by one attribute that nobody holds lacks
+    it, whoever asks: such searches are counted by their terms. Only other labels are
+    compared with principals. Senders are gathered as sets of bits, 64 to a number.
+    """
     requests, principals = _searches(spark, folder), T.principals(spark, folder)
     labels = S.stored_matches(_matches(requests, T.film_credits(spark, folder, spread_rows=True)).select("qkey", "label").distinct())
-    asked = S.stored_matches(requests.select("qkey", "principal_id").distinct().join(labels, "qkey"))
-    missing = missing_attributes(asked.select("principal_id", "label").distinct(), principals)
-    lacking = asked.join(missing, ["principal_id", "label"]).select("qkey", "principal_id", "attribute").distinct()
-    return requests.select("request_id", "qkey", "principal_id").join(lacking, ["qkey", "principal_id"]).groupBy("attribute").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_distinct("principal_id").alias("principals")
+    unheld = S.stored_matches(unheld_labels(labels.select("label").distinct(), principals))
+    by_all = S.stored_matches(labels.join(unheld, "label").select("qkey", "attribute").distinct())
+
+    asking = S.stored_matches(requests.groupBy("qkey", "principal_id").agg(F.count(F.lit(1)).alias("requests")))
+    asked = asking.join(labels.join(unheld, "label", "left_anti"), "qkey")
+    missing = S.stored_matches(missing_attributes(asked.select("principal_id", "label").distinct(), principals))
+    some = asked.join(missing, ["principal_id", "label"]).select("qkey", "principal_id", "requests", "attribute").distinct()
+    by_some = S.stored_matches(some.join(by_all, ["qkey", "attribute"], "left_anti"))
+
+    numbered = S.stored_matches(global_row_number(asking.select("principal_id").distinct(), "principal_id", "no"))
+    bits = [F.floor(F.col("no") / 64).alias("part"), F.expr("shiftleft(1L, cast(no % 64 as int))").alias("bits")]
+    senders = asking.join(numbered, "principal_id").select("qkey", "requests", *bits)
+    per_key = S.stored_matches(senders.groupBy("qkey", "part").agg(F.sum("requests").alias("requests"), F.bit_or("bits").alias("bits")))
+    lacking = by_all.join(per_key, "qkey").select("attribute", "part", "requests", "bits").unionByName(
+        by_some.join(numbered, "principal_id").select("attribute", "requests", *bits)
     )
+    sets = lacking.groupBy("attribute", "part").agg(F.sum("requests").alias("requests"), F.bit_or("bits").alias("bits"))
+    return sets.groupBy("attribute").agg(F.sum("requests").alias("requests"), F.sum(F.bit_count("bits")).cast("bigint").alias("principals"))
 
 
 def past_disclosure_audit(spark: SparkSession, folder: str) -> DataFrame:

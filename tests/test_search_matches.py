@@ -5,6 +5,7 @@ from __future__ import annotations
 from recordgate.operators import phrases as P
 from recordgate.operators import relevance as R
 from recordgate.operators import search as S
+from recordgate.plans import disclosure as D
 
 FIELDS = ["actor", "film"]
 RECORDS = [
@@ -43,6 +44,12 @@ def test_only_hits_that_a_page_can_reach_are_kept(spark):
     assert {r.record_id for r in kept if r.qkey == "other"} == {"r0", "r1", "r2"}
 
 
+def test_labels_of_unheld_attributes_are_told_apart(spark):
+    labels = spark.createDataFrame([("a",), ("b",), ("b|c",), ("c&b",), ("",), ("b&",)], "label string")
+    principals = spark.createDataFrame([(1, ["a"]), (2, None)], "principal_id bigint, attribute_names array<string>")
+    assert [tuple(r) for r in D.unheld_labels(labels, principals).select("label", "attribute").collect()] == [("b", "b")]
+
+
 def test_only_the_best_hits_are_scored(spark):
     asked = spark.createDataFrame([("d", 1, "ivo")], "dataset_id string, principal_id bigint, expression string")
     principals = spark.createDataFrame([(1, ["a"])], "principal_id bigint, attribute_names array<string>")
