@@ -78,35 +78,52 @@ def attribute_demand(spark: SparkSession, folder: str) -> DataFrame:
     return sets.groupBy("attribute").agg(F.sum("requests").alias("requests"), F.sum(F.bit_count("bits")).cast("bigint").alias("principals"))
 
 
+def label_periods(records: DataFrame, relabels: DataFrame) -> DataFrame:
+    """(record_id, then, since, until, last_label): the labels that each record of ``relabels`` has had, and when.
+
+    ``since`` counts, ``until`` (null: for good) does not. No period begins before the record was written.
+    """
+    by_time = Window.partitionBy("record_id").orderBy(*C.ORDER)
+    later = relabels.select("record_id", F.col("new_label").alias("then"), F.col("submitted_at").alias("since"), F.lead("submitted_at").over(by_time).alias("until"))
+    changed = relabels.groupBy("record_id").agg(
+        F.min("submitted_at").alias("until"), F.max_by("new_label", F.struct(*C.ORDER)).alias("last_label")
+    )
+    known = records.select("record_id", "written_at", F.col("security_label").alias("then")).join(changed, "record_id")
+    first = known.select("record_id", "then", F.col("written_at").alias("since"), "until", "last_label")
+    later = later.join(known.select("record_id", "written_at", "last_label"), "record_id").select(
+        "record_id", "then", F.greatest("since", "written_at").alias("since"), "until", "last_label"
+    )
+    return first.unionByName(later).where("until IS NULL OR since < until")
+
+
+def closed_to(changes: DataFrame, asking: DataFrame, principals: DataFrame) -> DataFrame:
+    """(then, last_label, principal_id): who could see a record under one label, and not under the other."""
+    labels = changes.select(F.explode(F.array("then", "last_label")).alias("label")).distinct().where(L.is_well_formed("label"))
+    open_to = S.stored_matches(A.principal_visible_labels(labels, A.principal_attributes(principals)))
+    changes = changes.where(~L.is_blank("last_label"))
+    seen = changes.join(open_to.withColumnRenamed("label", "then"), "then").select("then", "last_label", "principal_id")
+    seen = seen.unionByName(changes.where(L.is_blank("then")).crossJoin(asking).select("then", "last_label", "principal_id"))
+    return seen.join(open_to.withColumnRenamed("label", "last_label"), ["last_label", "principal_id"], "left_anti")
+
+
 def past_disclosure_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Records that a principal's searches matched while it could see them, and that
     their present label hides from it: when first, and by how many searches.
 
-    Only records whose label a message has replaced can be among them, so only those are searched.
+    Only records whose label a message has replaced can be among them, so only those
+    are searched. A principal's equal searches meet a record once, with all their times.
     """
     credits, requests = T.film_credits(spark, folder), _searches(spark, folder)
     messages = C.valid_messages(T.record_updates(spark, folder), credits.select("record_id"))
     relabels = S.stored_matches(messages.where(F.col("new_label").isNotNull()).select("record_id", *C.ORDER, "new_label"))
-    changed = credits.join(relabels.select("record_id").distinct(), "record_id", "left_semi")
-    seen = _matches(requests, changed).select("qkey", "record_id", F.col("label").alias("stored_label"))
-    asked = requests.select("request_id", "principal_id", "requested_at", "qkey").join(seen, "qkey")
-    asked = asked.join(changed.select("record_id", "written_at"), "record_id").where(F.col("written_at") <= F.col("requested_at"))
-
-    last = relabels.groupBy("record_id").agg(F.max_by("new_label", F.struct(*C.ORDER)).alias("last_label"))
-    past = F.when(F.col("submitted_at") <= F.col("requested_at"), F.struct(*C.ORDER))
-    dated = asked.join(relabels, "record_id").groupBy("request_id", "principal_id", "requested_at", "record_id", "stored_label").agg(
-        F.max_by("new_label", past).alias("replaced"), F.max(past).isNotNull().alias("was_replaced")
-    )
-    then = F.when(F.col("was_replaced"), F.col("replaced")).otherwise(F.col("stored_label"))
-    dated = S.stored_matches(dated.select("principal_id", "requested_at", "record_id", then.alias("then")).join(last, "record_id"))
-
-    labels = dated.select(F.explode(F.array("then", "last_label")).alias("label")).distinct().where(L.is_well_formed("label"))
-    open_to = A.principal_visible_labels(labels, A.principal_attributes(T.principals(spark, folder)))
-    for when in ("then", "last_label"):
-        named = open_to.select("principal_id", F.col("label").alias(when), F.lit(True).alias(f"_{when}"))
-        dated = dated.join(named, ["principal_id", when], "left").withColumn(
-            f"_{when}", F.coalesce(f"_{when}", L.is_blank(when), F.lit(False))
-        )
-    return dated.where("_then AND NOT _last_label").groupBy("principal_id", "record_id").agg(
-        F.min("requested_at").alias("first_seen_at"), F.count(F.lit(1)).alias("requests")
+    changed = S.stored_matches(credits.join(relabels.select("record_id").distinct(), "record_id", "left_semi"))
+    periods = S.stored_matches(label_periods(changed, relabels))
+    asked = requests.groupBy("qkey", "principal_id").agg(F.collect_list("requested_at").alias("times"))
+
+    closed = S.stored_matches(closed_to(periods.select("then", "last_label").distinct(), requests.select("principal_id").distinct(), T.principals(spark, folder)))
+    found = _matches(requests, changed).select("qkey", "record_id").join(periods, "record_id").join(closed, ["then", "last_label"])
+    within = F.filter("times", lambda t: (t >= F.col("since")) & (F.col("until").isNull() | (t < F.col("until"))))
+    dated = found.join(asked, ["qkey", "principal_id"]).select("principal_id", "record_id", within.alias("times")).where(F.size("times") > 0)
+    return dated.groupBy("principal_id", "record_id").agg(
+        F.min(F.array_min("times")).alias("first_seen_at"), F.sum(F.size("times")).alias("requests")
     )

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from recordgate.operators import phrases as P
 from recordgate.operators import relevance as R
 from recordgate.operators import search as S
@@ -50,6 +54,16 @@ def test_labels_of_unheld_attributes_are_told_apart(spark):
     assert [tuple(r) for r in D.unheld_labels(labels, principals).select("label", "attribute").collect()] == [("b", "b")]
 
 
+def test_periods_of_a_label(spark):
+    day = lambda d: dt.datetime(2024, 1, d)
+    records = spark.createDataFrame([("r", day(2), "a")], "record_id string, written_at timestamp_ntz, security_label string")
+    updates = [("r", day(1), 1, "early"), ("r", day(4), 2, "x"), ("r", day(4), 3, "b"), ("r", day(6), 4, "c")]
+    relabels = spark.createDataFrame(updates, "record_id string, submitted_at timestamp_ntz, update_id bigint, new_label string")
+    got = D.label_periods(records, relabels).orderBy(F.col("since")).collect()
+    assert [(r.then, r.since, r.until) for r in got] == [("early", day(2), day(4)), ("b", day(4), day(6)), ("c", day(6), None)]
+    assert {r.last_label for r in got} == {"c"}
+
+
 def test_only_the_best_hits_are_scored(spark):
     asked = spark.createDataFrame([("d", 1, "ivo")], "dataset_id string, principal_id bigint, expression string")
     principals = spark.createDataFrame([(1, ["a"])], "principal_id bigint, attribute_names array<string>")
