@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from recordgate.functions import labels as L
 from recordgate.operators import access as A
 from recordgate.operators import search as S
-from recordgate.operators.ordering import row_number_in_group
-from recordgate.plans.search import SQL_PAGE, dataset_view, equality_requests, pages, shape_parses, sole_table, statement_shape
+from recordgate.plans.search import SQL_PAGE, dataset_view, equality_requests, first_hits, furthest_hit, pages, shape_parses, sole_table, statement_shape
 from recordgate.sinks.store import write_table
 from recordgate.sources import tables as T
 
@@ -79,10 +78,10 @@ def sql_result_pages(spark: SparkSession, folder: str) -> DataFrame:
     requests = T.query_requests(spark, folder).where(F.col("kind") == "sql").withColumn("qkey", qkey)
     routed = write_table(spark, equality_requests(requests, requests.select("dataset_id").distinct(), credits), "sql-requests")
     joined = routed.where((F.col("route") == "join") & (F.col("target_dataset") == F.col("dataset_id")))
-    matches = write_table(spark, equality_matches(joined, credits), "sql-matches")
+    furthest = furthest_hit(requests, SQL_PAGE)
+    matches = S.within_reach(equality_matches(joined, credits), furthest)
     hits = S.visible_matches(joined, matches, principals)
     others = requests.join(routed.where("route != 'sql'"), "request_id", "left_anti")
     hits = hits.unionByName(statement_records(others, credits, principals)).distinct()
-    ranked = row_number_in_group(hits, ["qkey", "principal_id"], ["record_id"])
-    page = pages(requests, ranked, SQL_PAGE).select("request_id", "position", "record_id")
+    page = pages(requests, first_hits(hits, furthest, "record_id"), SQL_PAGE).select("request_id", "position", "record_id")
     return page.join(credits.select(*RETURNED_COLUMNS), "record_id").select("request_id", "position", *RETURNED_COLUMNS)

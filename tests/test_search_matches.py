@@ -48,6 +48,12 @@ def test_only_hits_that_a_page_can_reach_are_kept(spark):
     assert {r.record_id for r in kept if r.qkey == "other"} == {"r0", "r1", "r2"}
 
 
+def test_repeated_hits_leave_room_for_others(spark):
+    rows = [("k", "r1", ""), ("k", "r1", ""), ("k", "r2", ""), ("k", "r3", "")]
+    kept = S.within_reach(spark.createDataFrame(rows, "qkey string, record_id string, label string"), 2).collect()
+    assert sorted(r.record_id for r in kept) == ["r1", "r1", "r2"]
+
+
 def test_labels_of_unheld_attributes_are_told_apart(spark):
     labels = spark.createDataFrame([("a",), ("b",), ("b|c",), ("c&b",), ("",), ("b&",)], "label string")
     principals = spark.createDataFrame([(1, ["a"]), (2, None)], "principal_id bigint, attribute_names array<string>")
