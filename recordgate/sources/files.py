@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -45,13 +45,29 @@ def _csv_layouts(spark: SparkSession, where: str | Sequence[str]) -> dict[str, l
     return layouts
 
 
-def _filled(df: DataFrame, check: bool) -> list[T.StructField]:
-    """The fields of ``df`` whose type says something: text is also inferred where there is no value."""
-    texts = [f.name for f in df.schema.fields if f.dataType == T.StringType()]
-    if not check or not texts:
-        return df.schema.fields
-    values = df.agg(*(F.count(F.col(f"`{name}`")).alias(name) for name in texts)).first().asDict()
-    return [f for f in df.schema.fields if values.get(f.name, 1)]
+def _csv_reader(spark: SparkSession, null_value: str | None, **options: object) -> DataFrameReader:
+    reader = spark.read.options(header=True, escape='"', multiLine=True, **options)
+    return reader if null_value is None else reader.option("nullValue", null_value)
+
+
+def _csv_fields(spark: SparkSession, first: str, where: str | Sequence[str], null_value: str | None, check: bool) -> tuple[list[str], dict[str, T.DataType]]:
+    """The names that files of one layout give, and the types of those that say something.
+
+    Spark infers the types of files with quoted line breaks in few tasks, in which each
+    file costs more the more files there are. So the files are read as text by
+    many tasks, and types are inferred from the records. With ``check``, fields
+    without any value have no type; they would count as text.
+    """
+    names = _csv_reader(spark, null_value).csv(first).columns
+    texts = _csv_reader(spark, null_value, recursiveFileLookup=True).schema(T.StructType([T.StructField(n, T.StringType()) for n in names])).csv(where)
+    as_is = {"escape": '"', "quoteAll": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    records = checkpointed(texts.select(F.to_csv(F.struct(*(F.col(f"`{n}`") for n in names)), as_is).alias("record")))
+    found = spark.read.options(escape='"', inferSchema=True).csv(records.rdd.map(lambda r: r.record))
+    types = {name: f.dataType for name, f in zip(names, _widen(found).schema.fields)}
+    if check and types:
+        values = found.agg(*(F.count(F.col(c)).alias(c) for c in found.columns)).first()
+        types = {name: kind for (name, kind), n in zip(types.items(), values) if n or kind != T.StringType()}
+    return names, types
 
 
 def split_csv_files(spark: SparkSession, paths: str | Sequence[str], null_value: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -67,24 +83,23 @@ def split_csv_files(spark: SparkSession, paths: str | Sequence[str], null_value:
     drop mode is undone by column pruning (a bare count would keep them); the
     parsed rows are checkpointed once so the column can be filtered.
     """
-    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    layouts = list(_csv_layouts(spark, list(paths) if not isinstance(paths, str) else paths).values())
-    inferred = [_widen(reader.option("inferSchema", True).csv(files)) for files in layouts]
+    where = list(paths) if not isinstance(paths, str) else paths
+    layouts = list(_csv_layouts(spark, where).values())
+    # Files of one layout need no list of their names.
+    groups = [(files[0], where if len(layouts) == 1 else files) for files in layouts]
+    fields = [_csv_fields(spark, first, files, null_value, len(layouts) > 1) for first, files in groups]
     types: dict[str, T.DataType] = {}
-    for field in (f for df in inferred for f in _filled(df, len(layouts) > 1)):
-        before = types.setdefault(field.name, field.dataType)
-        if before != field.dataType:
-            numeric = {before, field.dataType} == {T.LongType(), T.DoubleType()}
-            types[field.name] = T.DoubleType() if numeric else T.StringType()
-    for name in (c for df in inferred for c in df.columns):
+    for name, kind in (item for _, typed in fields for item in typed.items()):
+        before = types.setdefault(name, kind)
+        if before != kind:
+            types[name] = T.DoubleType() if {before, kind} == {T.LongType(), T.DoubleType()} else T.StringType()
+    for name in (n for names, _ in fields for n in names):
         types.setdefault(name, T.StringType())
     rows = None
-    for files, df in zip(layouts, inferred):
-        typed = T.StructType([T.StructField(name, types[name]) for name in df.columns] + [T.StructField(_CORRUPT, T.StringType())])
-        read = reader.option("inferSchema", False).schema(typed).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", _CORRUPT).csv(files)
-        read = read.select("*", _plain_path(F.col("_metadata.file_path")).alias("_file"))
+    for (_, files), (names, _) in zip(groups, fields):
+        typed = T.StructType([T.StructField(name, types[name]) for name in names] + [T.StructField(_CORRUPT, T.StringType())])
+        reader = _csv_reader(spark, null_value, recursiveFileLookup=True, mode="PERMISSIVE", columnNameOfCorruptRecord=_CORRUPT)
+        read = reader.schema(typed).csv(files).select("*", _plain_path(F.col("_metadata.file_path")).alias("_file"))
         rows = read if rows is None else rows.unionByName(read, allowMissingColumns=True)
     if rows is None:
         return spark.createDataFrame([], T.StructType()), spark.createDataFrame([], "file string, record string")
