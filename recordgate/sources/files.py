@@ -121,7 +121,10 @@ def read_json_arrays(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     corrupt-record column can be filtered.
     """
     where = list(paths) if not isinstance(paths, str) else paths
-    rows = spark.read.option("multiLine", True).option("columnNameOfCorruptRecord", _CORRUPT).json(where)
+    # Left to infer the fields of whole files, Spark would do so in few tasks; of texts, in many.
+    texts = spark.read.text(where, wholetext=True).select("value").rdd.map(lambda r: r.value)
+    schema = spark.read.option("columnNameOfCorruptRecord", _CORRUPT).json(texts).schema
+    rows = spark.read.schema(schema).option("multiLine", True).option("columnNameOfCorruptRecord", _CORRUPT).json(where)
     if _CORRUPT in rows.columns:
         rows = checkpointed(rows).where(F.col(_CORRUPT).isNull()).drop(_CORRUPT)
     return _widen(rows)

@@ -5,6 +5,18 @@ from __future__ import annotations
 from recordgate.sources import files
 
 
+def test_fields_of_json_files_are_found_by_many_tasks(spark, tmp_path):
+    for i in range(40):
+        (tmp_path / f"{i}.json").write_text('[{"a": %d}]' % i)
+    spark.sparkContext.setJobGroup("json-fields", "json-fields")
+    rows = files.read_json_arrays(spark, str(tmp_path))
+    status = spark.sparkContext.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("json-fields") for s in status.getJobInfo(job).stageIds]
+    spark.sparkContext.setJobGroup("other", "other")
+    assert max(status.getStageInfo(s).numTasks for s in stages) > 1
+    assert sorted(r.a for r in rows.collect()) == list(range(40))
+
+
 def test_csv_types_are_those_that_spark_infers_from_the_files(spark, tmp_path):
     (tmp_path / "a.csv").write_text('n,big,d,t,flag,day,at,blank,"a ""b"""\n1,5000000000,1.5,"x\ny",true,2020-01-02,2020-01-02T03:04:05,, 7\n2,NA,3,"q ""r""",false,,,,8\n')
     (tmp_path / "b.csv").write_text('n,big,d,t,flag,day,at,blank,"a ""b"""\n3,4,5,6,true,2020-01-03,2020-01-02T03:04:06,,9,extra\n')
