@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ def _widen(df: DataFrame) -> DataFrame:
 
 
 _CORRUPT = "_corrupt_record"
+# Files that are looked up at the same time.
+LOOKUPS = 16
 
 
 def _csv_layouts(spark: SparkSession, where: str | Sequence[str]) -> dict[str, list[str]]:
@@ -193,10 +196,11 @@ def read_url_bodies(spark: SparkSession, urls: Sequence[str]) -> DataFrame:
     A file that does not exist gives a null body and an error.
     """
     remote = [u for u in urls if u.startswith(("http://", "https://"))]
-    local = [u for u in urls if u not in remote]
+    local = [u for u in urls if not u.startswith(("http://", "https://"))]
     frames = []
     if local:
-        places = [(u, *_stored_file(spark, u)) for u in local]
+        with ThreadPoolExecutor(LOOKUPS) as pool:
+            places = [(u, *place) for u, place in zip(local, pool.map(lambda u: _stored_file(spark, u), local))]
         listed = spark.createDataFrame(places, "url string, _file string, error string")
         present = [f for _, f, error in places if error is None]
         bodies = (
