@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordgate.functions import labels as L
+from recordgate.functions.terms import record_terms
 from recordgate.operators import access as A
 from recordgate.operators import changes as C
 from recordgate.operators import search as S
 from recordgate.operators import uploads as U
 from recordgate.operators.ordering import sessions
 from recordgate.session import run_folder
+from recordgate.sinks.store import write_table
 from recordgate.sources import tables as T
 from recordgate.streaming.runner import file_stream, read_batches, run_batches
 
@@ -109,14 +111,29 @@ def stream_new_attribute_alerts(spark: SparkSession, folder: str, state: str | N
 
 
 def stream_term_index_refresh(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Postings of new credit records appended batch by batch; equals a full rebuild."""
+    """Postings of new credit records appended batch by batch; equals a full rebuild.
+
+    Batches store the terms of each record in one row. Only records that were
+    delivered more than once have postings to compare; those of all others are new.
+    """
     output, checkpoint = _state(spark, "stream-term-index", state)
 
     def batch(df: DataFrame, _: int) -> DataFrame:
-        return S.postings(T.spread(df, "record_id"), S.INDEXED_CREDIT_FIELDS)
+        return T.spread(df, "record_id").select("record_id", record_terms(S.INDEXED_CREDIT_FIELDS).alias("terms"))
 
     run_batches(file_stream(spark, folder, "film_credits"), batch, output, checkpoint)
-    return read_batches(spark, output, "term string, record_id string").select("term", "record_id").distinct()
+    # Batches of older state folders hold single terms.
+    stored = read_batches(spark, output, "record_id string, terms array<string>, term string", as_given=True)
+    found = stored.select("record_id", F.coalesce("terms", F.array("term")).alias("terms"))
+    repeated = found.groupBy(F.col("record_id").alias("_id")).agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    # Stored, so that their number is known: few as a rule, they then go to the records.
+    again = write_table(spark, repeated, "repeated-records")
+    is_again = F.col("record_id").eqNullSafe(F.col("_id"))
+
+    def unfolded(records: DataFrame) -> DataFrame:
+        return records.select(F.explode("terms").alias("term"), "record_id")
+
+    return unfolded(found.join(again, is_again, "left_anti")).unionByName(unfolded(found.join(again, is_again, "left_semi")).distinct())
 
 
 def stream_upload_ingest(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:

@@ -77,10 +77,13 @@ def run_batches(
         raise query.exception()
 
 
-def read_batches(spark: SparkSession, output: str, schema: str) -> DataFrame:
-    """All batch outputs written so far (empty with ``schema`` when none)."""
+def read_batches(spark: SparkSession, output: str, schema: str, as_given: bool = False) -> DataFrame:
+    """All batch outputs written so far (empty with ``schema`` when none).
+
+    ``as_given`` reads the columns of ``schema``, null where a batch lacks them.
+    """
     try:
-        return spark.read.parquet(output)
+        return (spark.read.schema(schema) if as_given else spark.read).parquet(output)
     except AnalysisException as error:
         if not absent(error):
             raise
