@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from recordgate.operators import search as S
 from recordgate.sources import files
 from recordgate.streaming import jobs as streams
 
@@ -25,6 +26,17 @@ def _figures(df, name: str) -> list[int]:
     return found
 
 
+def test_principals_meet_only_labels_of_their_own_searches(spark):
+    # 300 principals hold one attribute; each searches for something else.
+    requests = spark.createDataFrame([(f"k{i}", i) for i in range(300)], "qkey string, principal_id bigint")
+    labels = spark.createDataFrame([(f"k{i}", "red") for i in range(300)] + [("k1", "red&blue"), ("k2", ""), ("k3", None)], "qkey string, label string")
+    principals = spark.createDataFrame([(i, ["red"]) for i in range(300)], "principal_id bigint, attribute_names array<string>")
+    seen = S.visible_labels_by_key(requests, labels, principals)
+    assert max(_figures(seen, "numOutputRows")) <= 1000
+    got = {(r.qkey, r.label, r.principal_id) for r in seen.collect()}
+    assert got == {(f"k{i}", "red", i) for i in range(300)} | {("k2", "", 2)}
+
+
 def test_fields_of_json_files_are_found_by_many_tasks(spark, tmp_path):
     for i in range(40):
         (tmp_path / f"{i}.json").write_text('[{"a": %d}]' % i)
