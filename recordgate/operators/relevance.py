@@ -131,6 +131,7 @@ def near_spellings(unknown: DataFrame, dictionary: DataFrame, distance: int = 2)
     tried = unknown.select("dataset_id", "term", F.explode(near).alias("of_length"), F.lit(0).alias("_")).select("*", F.explode(moved).alias("shift"))
     probes = tried.select("dataset_id", "term", F.inline(_pieces(F.col("term"), F.col("of_length"), F.col("shift"))).alias("length", "piece", "text", "start"))
     probes = probes.where("start >= 0").drop("start").distinct()
-    met = probes.join(listed, ["dataset_id", "length", "piece", "text"]).select("dataset_id", "term", "suggestion").distinct()
-    edits = F.levenshtein("term", "suggestion", distance)
-    return met.withColumn("distance", edits).where(F.col("distance") > 0)
+    met = probes.join(listed, ["dataset_id", "length", "piece", "text"]).select("dataset_id", "term", "suggestion")
+    # Most words that share a piece are further away; they leave before anything is shuffled.
+    near_ones = met.withColumn("distance", F.levenshtein("term", "suggestion", distance)).where(F.col("distance") > 0)
+    return near_ones.distinct()

@@ -37,6 +37,13 @@ def test_principals_meet_only_labels_of_their_own_searches(spark):
     assert got == {(f"k{i}", "red", i) for i in range(300)} | {("k2", "", 2)}
 
 
+def test_records_closed_to_all_who_ask_are_left_out(spark):
+    records = spark.createDataFrame([(1, "red"), (2, " "), (3, None), (4, "red&blue"), (5, "green"), (6, "red&"), (7, "green|blue")], "record_id bigint, label string")
+    principals = spark.createDataFrame([(1, ["red"]), (2, [" blue"]), (3, ["green"])], "principal_id bigint, attribute_names array<string>")
+    requests = spark.createDataFrame([(1,), (2,)], "principal_id bigint")
+    assert {r.record_id for r in S.without_closed(records, requests, principals).collect()} == {1, 2, 4, 7}
+
+
 def test_fields_of_json_files_are_found_by_many_tasks(spark, tmp_path):
     for i in range(40):
         (tmp_path / f"{i}.json").write_text('[{"a": %d}]' % i)
