@@ -36,6 +36,8 @@ TEXTS = 500
 PROBING = 0.001
 #: N-grams of all documents that one task searches at a time.
 CELL = 1_500_000
+#: Bits in one of Spark's bitmaps, the keys that share one, and the most bitmaps sent to all tasks (16 MB).
+BITS, KEYS, BITMAPS = 32_768, 500, 4096
 
 
 def ngrams(text: str | None, n: int = 4) -> np.ndarray:
@@ -93,6 +95,21 @@ def _without_partners(sets: DataFrame, key: str, percent: int) -> DataFrame:
     return stored(lone.join(sizes, key).where(F.col("lone") > _spare(F.col("size"), percent)).select(key), "without_partners")
 
 
+def _mostly_in(rows: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """``rows`` whose ``column`` occurs in ``keys``, and a few others that a later join drops.
+
+    The keys reach the tasks as bitmaps of bounded size, so long rows without a key
+    are not shuffled, however many keys there are.
+    """
+    bitmaps = min(BITMAPS, keys.count() // KEYS + 1)
+    place = F.pmod(F.xxhash64(column), F.lit(bitmaps * BITS)) + 1
+    number, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marked = keys.select(number.alias("bitmap"), bit.alias("bit")).groupBy("bitmap").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("bitmap", number).join(F.broadcast(marked), "bitmap")
+    return found.where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(rows.columns)
+
+
 def similar_pairs(sets: list[np.ndarray], percent: int = 85) -> Iterator[tuple[int, int]]:
     """Pairs of positions in ``sets`` that link all whose similarity is ``percent`` or more.
 
@@ -171,7 +188,8 @@ def _links(sets: DataFrame, cells: DataFrame, percent: int) -> DataFrame:
 def _rarest(sets: DataFrame, percent: int) -> DataFrame:
     """(gram, node): the n-grams of which partners share at least one.
 
-    They are each set's rarest, one more than a partner may lack.
+    They are each set's rarest, one more than a partner may lack. A set has none if
+    more of its n-grams than that stand in no other set.
     """
     grams = sets.select("node", "size", F.explode("grams").alias("gram"))
     counted = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
@@ -205,6 +223,7 @@ def _all_links(sets: DataFrame, percent: int, cell: int) -> DataFrame:
     everywhere = F.when(F.col("node") == F.col("region"), F.sequence(F.lit(0), F.col("parts") - 1))
     part = F.explode(F.coalesce(everywhere, F.array(F.pmod(F.xxhash64("node"), "parts").cast("int"))))
     cells = stored(placed.select("node", "size", "region", "parts", part.alias("part")), "ngram_cells")
+    sets = _mostly_in(sets, cells, "node")
     first = stored(_links(sets, cells.select("node", F.struct("region", "part").alias("cell")), percent), "ngram_links")
     large = cells.where("parts > 1").select("node", "size").distinct()
     return first if large.isEmpty() else first.unionByName(_links_left(sets, large, shared, first, percent, cell))
@@ -255,10 +274,9 @@ def similar_documents(docs: DataFrame, n: int = 4, percent: int = 85, cell: int
     nodes = stored(distinct.withColumn("node", F.monotonically_increasing_id()), "distinct_ngram_sets")
     likely = stored(nodes.join(_without_partners(found, "set_hash", percent), "set_hash", "left_anti").select("node", "digest", "text_hash"), "likely_partners")
     # Written first, or all texts would be hashed again before the join.
-    chosen = stored(texts.join(likely.select("text_hash").distinct(), "text_hash", "left_semi").select("text_hash", "text").distinct(), "likely_texts")
+    chosen = stored(_mostly_in(texts.select("text_hash", "text"), likely, "text_hash").distinct(), "likely_texts")
     whole = stored(_hashed(chosen, n, whole=True).select("text_hash", "g.*").join(likely, ["digest", "text_hash"]), "ngram_sets")
-    left = whole.join(_without_partners(whole, "node", percent), "node", "left_anti").select("node", "size", "grams")
-    joined = _grouped(nodes.select("node", "digest", "first"), _all_links(left, percent, cell), "group")
+    joined = _grouped(nodes.select("node", "digest", "first"), _all_links(whole.select("node", "size", "grams"), percent, cell), "group")
     named = joined.join(joined.groupBy("group").agg(F.min("first").alias("component_id")), "group").select("digest", "component_id")
     result = found.select("doc_id", "size", "digest").join(named, "digest", "left")
     own = F.when(F.col("size") == 0, F.col("doc_id")).otherwise(F.col("component_id"))

@@ -123,3 +123,31 @@ def test_rows_without_an_id_and_empty_tables(spark):
     got = sorted(similar_sets.similar_documents(docs).collect(), key=str)
     assert [tuple(r) for r in got] == sorted([(None, 2, 3), (None, 1, None), (3, 2, 3), (3, 1, 3), (3, 1, 3)], key=lambda r: f"Row(doc_id={r[0]}, n_shingles={r[1]}, component_id={r[2]})")
     assert similar_sets.similar_documents(docs.limit(0)).count() == 0
+
+
+def test_rows_with_a_key_are_kept_and_most_others_dropped(spark):
+    rows = spark.range(20_000).selectExpr("id AS node", "concat('text ', id) AS text")
+    keys = rows.where("node % 10 = 3").select("node")
+    kept = similar_sets._mostly_in(rows, keys, "node")
+    found = {r.node for r in kept.collect()}
+    assert kept.columns == rows.columns and found >= set(range(3, 20_000, 10)) and len(found) < 3_000
+    assert similar_sets._mostly_in(rows, keys.limit(0), "node").count() == 0
+
+
+def test_texts_without_likely_partners_are_not_shuffled(spark, monkeypatch):
+    plans, stored = {}, similar_sets.stored
+
+    def planned(df, job):
+        plans[job] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, job)
+
+    monkeypatch.setattr(similar_sets, "stored", planned)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As with tables too large for Spark to broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        docs = spark.createDataFrame([(1, "a b c d e"), (2, "A b c d e"), (3, "other text")], "doc_id bigint, text string")
+        assert {r.doc_id: r.component_id for r in similar_sets.similar_documents(docs).collect()} == {1: 1, 2: 1, 3: 3}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plans["likely_texts"] and "SortMergeJoin" not in plans["likely_texts"]
