attribute_demand: labels alike but for unheld attributes are compared once

Symptom: attribute_demand spilled to disk once credits had many labels, as it made, sorted and stored a row for each asking principal and label.
Evidence: over 9 million credits and 300,000 requests (local[8], 2.4 GB heap) it spilled 1,606 MB: 18.2 million rows of key, principal and label were grouped and sorted, and then made distinct by attribute.
Fix: labels that differ only in attributes nobody holds open to the same principals, so one of them is compared with principals for all; who lacks an attribute is kept as sets of bits, 64 principals to a number.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2285 -> 861 s, shuffle 5.06 -> 0.43 GB, spill 1.82 -> 0.00 GB, read 0.85 -> 0.56 GB, longest task 63 -> 33 s, peak JVM execution memory of a task 1044 -> 189 MB; at 6 GB of input CPU 10569 -> 2899 s, shuffle 26.36 -> 3.50 GB, spill 21.32 -> 0.00 GB, read 4.86 -> 3.26 GB, longest task 346 -> 54 s, peak JVM execution memory of a task 5850 -> 738 MB; with hot keys, at 1 GB of input CPU 2091 -> 807 s, shuffle 4.20 -> 0.38 GB, spill 1.22 -> 0.00 GB, read 0.78 -> 0.54 GB, longest task 47 -> 31 s, peak JVM execution memory of a task 1011 -> 178 MB.

@@ -88,6 +88,19 @@ def attributes(label: Column | str) -> Column:
     return F.coalesce(F.array_distinct(F.flatten(clauses(label))), F.array().cast("array<string>"))
 
 
+def pattern(label: Column | str, unnamed: Column | str) -> Column:
+    """A well-formed label with the attributes listed in ``unnamed`` written as their numbers in it.
+
+    ``x&red|y`` without the names of x and y gives ``(1)&red|(3)``; no attribute has parentheses.
+    """
+    every = attributes(label)
+
+    def written(a: Column) -> Column:
+        return F.when(F.array_contains(unnamed, a), F.concat(F.lit("("), F.array_position(every, a), F.lit(")"))).otherwise(a)
+
+    return F.array_join(F.transform(clauses(label), lambda clause: F.array_join(F.transform(clause, written), "&")), "|")
+
+
 def canonical(label: Column | str) -> Column:
     """One text form per meaning: attributes and clauses made distinct and sorted.
 

@@ -48,13 +48,29 @@ def unheld_labels(labels: DataFrame, principals: DataFrame) -> DataFrame:
     return clauses.where("asked = 1").select("label", "attribute").join(held, "attribute", "left_anti")
 
 
+def alike_labels(labels: DataFrame, principals: DataFrame) -> DataFrame:
+    """(label, like): one label, ``like``, for all that differ only in attributes which no principal holds.
+
+    The n-th attribute of a label has the part of the n-th attribute of ``like``. Labels
+    that are blank, null or malformed have no row.
+    """
+    held = A.principal_attributes(principals).select("attribute").distinct()
+    unheld = A.label_clause_attributes(labels).join(held, "attribute", "left_anti").groupBy("label").agg(F.collect_set("attribute").alias("unheld"))
+    known = labels.where(~L.is_blank("label") & L.is_well_formed("label")).join(unheld, "label", "left")
+    unnamed = F.coalesce("unheld", F.array().cast("array<string>"))
+    patterns = S.stored_matches(known.select("label", L.pattern("label", unnamed).alias("pattern")))
+    return patterns.join(patterns.groupBy("pattern").agg(F.min("label").alias("like")), "pattern").select("label", "like")
+
+
 def attribute_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Per attribute: the logged searches from which its absence alone hid a matching
     record, and who sent them.
 
     Every search that matches a record closed by one attribute that nobody holds lacks
     it, whoever asks: such searches are counted by their terms. Only other labels are
-    compared with principals. Senders are gathered as sets of bits, 64 to a number.
+    compared with principals, and of those that differ only in attributes nobody holds,
+    one for all. Principals are gathered as sets of bits, 64 to a number, so no step has
+    a row for each principal and label.
     """
     requests, principals = _searches(spark, folder), T.principals(spark, folder)
     labels = S.stored_matches(_matches(requests, T.film_credits(spark, folder, spread_rows=True)).select("qkey", "label").distinct())
@@ -62,18 +78,26 @@ def attribute_demand(spark: SparkSession, folder: str) -> DataFrame:
     by_all = S.stored_matches(labels.join(unheld, "label").select("qkey", "attribute").distinct())
 
     asking = S.stored_matches(requests.groupBy("qkey", "principal_id").agg(F.count(F.lit(1)).alias("requests")))
-    asked = asking.join(labels.join(unheld, "label", "left_anti"), "qkey")
-    missing = S.stored_matches(missing_attributes(asked.select("principal_id", "label").distinct(), principals))
-    some = asked.join(missing, ["principal_id", "label"]).select("qkey", "principal_id", "requests", "attribute").distinct()
-    by_some = S.stored_matches(some.join(by_all, ["qkey", "attribute"], "left_anti"))
-
     numbered = S.stored_matches(global_row_number(asking.select("principal_id").distinct(), "principal_id", "no"))
     bits = [F.floor(F.col("no") / 64).alias("part"), F.expr("shiftleft(1L, cast(no % 64 as int))").alias("bits")]
     senders = asking.join(numbered, "principal_id").select("qkey", "requests", *bits)
     per_key = S.stored_matches(senders.groupBy("qkey", "part").agg(F.sum("requests").alias("requests"), F.bit_or("bits").alias("bits")))
-    lacking = by_all.join(per_key, "qkey").select("attribute", "part", "requests", "bits").unionByName(
-        by_some.join(numbered, "principal_id").select("attribute", "requests", *bits)
-    )
+
+    others = labels.join(unheld, "label", "left_anti")
+    alike = S.stored_matches(alike_labels(others.select("label").distinct(), principals))
+    asked = asking.join(others.join(alike, "label").select("qkey", F.col("like").alias("label")).distinct(), "qkey")
+    missing = missing_attributes(asked.select("principal_id", "label").distinct(), principals).join(numbered, "principal_id")
+    lacking_it = missing.select(F.col("label").alias("like"), F.col("attribute").alias("part_of"), *bits)
+    lacking_it = lacking_it.groupBy("like", "part_of", "part").agg(F.bit_or("bits").alias("bits"))
+
+    named = F.arrays_zip(L.attributes("label").alias("attribute"), L.attributes("like").alias("part_of"))
+    closed = others.join(alike.select("label", "like", F.inline(named)), "label").select("qkey", "attribute", "like", "part_of").distinct()
+    closed = closed.join(by_all, ["qkey", "attribute"], "left_anti").join(lacking_it, ["like", "part_of"])
+    by_some = S.stored_matches(closed.groupBy("qkey", "attribute", "part").agg(F.bit_or("bits").alias("lacking")))
+    sent = by_some.select("qkey", "part", "lacking").distinct().join(senders, ["qkey", "part"]).where(F.col("lacking").bitwiseAND(F.col("bits")) != 0)
+    sent = sent.groupBy("qkey", "part", "lacking").agg(F.sum("requests").alias("requests"), F.bit_or("bits").alias("bits"))
+
+    lacking = by_all.join(per_key, "qkey").unionByName(by_some.join(sent, ["qkey", "part", "lacking"]).drop("lacking"))
     sets = lacking.groupBy("attribute", "part").agg(F.sum("requests").alias("requests"), F.bit_or("bits").alias("bits"))
     return sets.groupBy("attribute").agg(F.sum("requests").alias("requests"), F.sum(F.bit_count("bits")).cast("bigint").alias("principals"))
 
