sql_result_pages: principals who see the same records share ranks and pages

Symptom: sql_result_pages spilled to disk, as it made, sorted and joined a row for each asking principal and record, and then for each request and record.
Evidence: over 9 million credits and 300,000 requests (local[8], 2.4 GB heap) it spilled 992 MB; 16.7 million hits were made distinct and ranked, and 79 million rows were sorted to be joined with the credits.
Fix: hits are ranked once for all principals who may see the same labels among a request's matches. A page is joined with its records once, hashed on the page's side so that credits need no sorting, and only then unfolds to its requests.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1700 -> 735 s, shuffle 5.06 -> 1.74 GB, spill 1.91 -> 0.00 GB, read 0.61 -> 0.66 GB, longest task 156 -> 15 s, peak JVM execution memory of a task 3496 -> 1243 MB; at 6 GB of input CPU 8111 -> 3867 s, shuffle 30.43 -> 12.34 GB, spill 10.16 -> 0.03 GB, read 3.48 -> 3.64 GB, longest task 69 -> 21 s, peak JVM execution memory of a task 2555 -> 872 MB; with hot keys, at 1 GB of input CPU 1566 -> 732 s, shuffle 4.49 -> 1.80 GB, spill 1.63 -> 0.00 GB, read 0.61 -> 0.67 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 1145 -> 413 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from recordgate.functions import labels as L
 from recordgate.operators import access as A
 from recordgate.operators import search as S
-from recordgate.plans.search import SQL_PAGE, dataset_view, equality_requests, first_hits, furthest_hit, pages, shape_parses, sole_table, statement_shape
+from recordgate.plans.search import SQL_PAGE, dataset_view, equality_requests, first_hits, furthest_hit, pages, shape_parses, shared_pages, sole_table, statement_shape
 from recordgate.sinks.store import write_table
 from recordgate.sources import tables as T
 
@@ -72,6 +72,10 @@ def sql_result_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     The table in a request must be the dataset it was sent to. Requests that are no
     valid query of that dataset return nothing.
+
+    Principals that may see the same labels among a request's matches get the same
+    records, so these are ranked once for all of them, and a page is joined with its
+    records before it unfolds to the requests that ask for it.
     """
     credits, principals = T.film_credits(spark, folder), T.principals(spark, folder)
     qkey = F.concat_ws("\u0001", "dataset_id", "expression")
@@ -80,8 +84,14 @@ def sql_result_pages(spark: SparkSession, folder: str) -> DataFrame:
     joined = routed.where((F.col("route") == "join") & (F.col("target_dataset") == F.col("dataset_id")))
     furthest = furthest_hit(requests, SQL_PAGE)
     matches = S.within_reach(equality_matches(joined, credits), furthest)
-    hits = S.visible_matches(joined, matches, principals)
+    alike = S.alike_askers(joined, matches, principals)
+    hits = S.visible_matches(alike.select("qkey", F.col("like").alias("principal_id")).distinct(), matches, principals)
     others = requests.join(routed.where("route != 'sql'"), "request_id", "left_anti")
     hits = hits.unionByName(statement_records(others, credits, principals)).distinct()
-    page = pages(requests, first_hits(hits, furthest, "record_id"), SQL_PAGE).select("request_id", "position", "record_id")
-    return page.join(credits.select(*RETURNED_COLUMNS), "record_id").select("request_id", "position", *RETURNED_COLUMNS)
+    asked = requests.join(alike, ["qkey", "principal_id"], "left").withColumn("principal_id", F.coalesce("like", "principal_id"))
+    shared = S.stored_matches(shared_pages(asked, SQL_PAGE))
+    read = shared.drop("request_id").withColumnRenamed("page", "request_id").distinct()
+    page = pages(read, first_hits(hits, furthest, "record_id"), SQL_PAGE).select(F.col("request_id").alias("page"), "position", "record_id")
+    # Pages are far narrower than the credits, which then need no sorting.
+    records = credits.select(*RETURNED_COLUMNS).join(page.hint("shuffle_hash"), "record_id")
+    return records.join(shared.select("request_id", "page"), "page").select("request_id", "position", *RETURNED_COLUMNS)

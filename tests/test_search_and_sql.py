@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from recordgate.operators import phrases as P
 from recordgate.operators import search as S
 from recordgate.plans import reindexing, sql_pages
+from recordgate.plans import search as search_plans
 from recordgate.plans.search import build_term_index, sole_table, write_postings
 from recordgate.operators import changes as C
 
@@ -91,6 +92,33 @@ def test_statements_of_any_form_return_visible_records_only(spark, tmp_path):
     assert found == {10 * i + p: hits for i, (_, k, none) in enumerate(asked) for p, hits in ((1, k), (2, none), (3, none)) if hits}
 
 
+def test_askers_who_see_the_same_labels_are_alike(spark):
+    asked = spark.createDataFrame([(k, p) for k in ("k", "n") for p in range(1, 6)], "qkey string, principal_id bigint")
+    matches = spark.createDataFrame([("k", "r1", "a"), ("k", "r2", "a|b"), ("k", "r3", None), ("n", "r4", "b"), ("n", "r5", "")], "qkey string, record_id string, label string")
+    holders = spark.createDataFrame([(1, ["a"]), (2, ["b"]), (3, ["a", "c"]), (4, None), (5, ["b"])], "principal_id bigint, attribute_names array<string>")
+    got = {(r.qkey, r.principal_id): r.like for r in S.alike_askers(asked, matches, holders).collect()}
+    assert got == {("k", 1): 1, ("k", 3): 1, ("k", 2): 2, ("k", 5): 2, ("n", 1): 1, ("n", 3): 1, ("n", 4): 1, ("n", 2): 2, ("n", 5): 2}
+
+
+def test_pages_that_many_ask_for_are_the_same_for_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(search_plans, "READERS", 2)
+    labels = ["", "a", "a|b", "b", None, "(a)"]
+    credits = [(f"r{i:02}", "d", labels[i % 6], "x") for i in range(24)]
+    rest = {"actor_code": F.col("actor"), "film": F.lit("f"), "year": F.lit(1), "votes": F.lit(1), "rating": F.lit(1.0), "film_code": F.lit("c")}
+    spark.createDataFrame(credits, "record_id string, dataset_id string, security_label string, actor string").withColumns(rest).write.parquet(f"{tmp_path}/film_credits.parquet")
+    held = {1: ["a"], 2: ["b"], 3: ["a"], 4: None, 5: ["a", "b"]}
+    spark.createDataFrame([*held.items()], "principal_id bigint, attribute_names array<string>").write.parquet(f"{tmp_path}/principals.parquet")
+    paging = [(None, None), (3, None), (3, 2), (1000, 0), (0, 0), (5, 11)]
+    asked = [(i, i % 6 + 1, "d", "sql", "SELECT * FROM \"d\" WHERE \"actor\"='x'", *paging[i % 7 % 6]) for i in range(60)]
+    spark.createDataFrame(asked, "request_id bigint, principal_id bigint, dataset_id string, kind string, expression string, page_limit bigint, page_offset bigint").write.parquet(f"{tmp_path}/query_requests.parquet")
+    expected = []
+    for request, principal, *_, limit, offset in asked:
+        sees = {"", *(held.get(principal) or []), *(["a|b"] if held.get(principal) else [])}
+        hits = [*enumerate((c[0] for c in credits if c[2] in sees), 1)]
+        expected += [(request, *hit) for hit in hits[offset or 0 :][: 1000 if limit is None else limit]]
+    assert sorted((r.request_id, r.position, r.record_id) for r in sql_pages.sql_result_pages(spark, str(tmp_path)).collect()) == expected
+
+
 def test_index_files_keep_term_order(spark, odd):
     index = build_term_index(spark, odd)
     for file in index.inputFiles()[:3]:
