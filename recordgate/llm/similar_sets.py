@@ -54,7 +54,11 @@ def ngrams(text: str | None, n: int = 4) -> np.ndarray:
         grams = grams * ODD + hashes[i : i + len(grams)]
     grams ^= grams >> np.uint64(29)
     grams *= ODD
-    return np.unique(grams ^ grams >> np.uint64(32))
+    # np.unique hashes before it sorts, which takes several times as long for the few n-grams of a text.
+    grams = np.sort(grams ^ grams >> np.uint64(32))
+    first = np.ones(len(grams), bool)
+    first[1:] = grams[1:] != grams[:-1]
+    return grams[first]
 
 
 def _hashed(docs: DataFrame, n: int, whole: bool) -> DataFrame:
